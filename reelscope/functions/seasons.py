@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.numerals import chinese_numeral
+from reelscope.functions.numerals import chinese_numeral, numeral_steps
 
 # 第, one or more Han characters, 季 (greedy, so the longest match), and
 # 第, ASCII digits, 季.
@@ -33,6 +33,21 @@ def normalize_title(title: Column) -> Column:
     return F.when(marker.isNotNull() & numeral.isNotNull(), rewritten).otherwise(title)
 
 
+def with_normalized_title(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``, the join key of title column ``col`` (see ``normalize_title``),
+    computed as a chain of projected steps that each run once per row."""
+    steps = [("__m", first_match(F.col(col), DIGIT_MARKER)),
+             ("__d", F.regexp_extract(F.col("__m"), "[0-9]+", 0))]
+    steps += numeral_steps("__d", "__num")
+    key = F.replace(F.col(col), F.col("__m"), F.concat(F.lit("第"), F.col("__num"), F.lit("季")))
+    steps.append((out, F.when(F.col("__m").isNotNull() & F.col("__num").isNotNull(), key)
+                  .otherwise(F.col(col))))
+    helpers = [n for n, _ in steps if n != out]
+    for name, expr in steps:
+        df = df.withColumn(name, expr)
+    return df.drop(*helpers)
+
+
 def has_marker(col: Column) -> Column:
     return F.regexp_like(col, F.lit(HAN_MARKER)) | F.regexp_like(col, F.lit(DIGIT_MARKER))
 
