@@ -35,6 +35,37 @@ def normalise(vectors: DataFrame, id_col: str, term_col: str, weight_col: str) -
                      (F.col(weight_col) / norm).alias("_w"))
 
 
+def pairs_in_groups(rows: DataFrame, group_col: str, id_col: str, values: list[str] = (),
+                    hot_rows: int = HOT_TERM_ROWS) -> DataFrame:
+    """Every pair of rows sharing ``group_col``, once, as ``id_a < id_b``.
+
+    A group larger than ``hot_rows`` is split into s = ceil(size/hot_rows)
+    blocks by a hash of the id; each row is copied to the s block pairs it
+    belongs to and every block pair is its own join key, so each pair of
+    rows meets in exactly one group of at most about 2 * hot_rows rows.
+    Columns in ``values`` come along as ``a_<col>`` and ``b_<col>``.
+    """
+    sizes = rows.groupBy(group_col).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int")
+    fan = (rows.join(sizes, group_col)
+           .withColumn("_s", blocks)
+           .withColumn("_k", F.pmod(F.xxhash64(id_col), F.col("_s")).cast("int"))
+           .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
+           .select(group_col, F.least("_k", "_j").alias("_g1"),
+                   F.greatest("_k", "_j").alias("_g2"), "_k", id_col, *values))
+    a, b = fan.alias("a"), fan.alias("b")
+    cond = [F.col(f"a.{group_col}") == F.col(f"b.{group_col}"),
+            F.col("a._g1") == F.col("b._g1"), F.col("a._g2") == F.col("b._g2"),
+            F.col(f"a.{id_col}") < F.col(f"b.{id_col}"),
+            ((F.col("a._k") == F.col("a._g1")) & (F.col("b._k") == F.col("a._g2")))
+            | ((F.col("a._k") == F.col("a._g2")) & (F.col("b._k") == F.col("a._g1")))]
+    return a.join(b, cond).select(
+        F.col(f"a.{group_col}").alias(group_col),
+        F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"),
+        *[F.col(f"a.{c}").alias(f"a_{c}") for c in values],
+        *[F.col(f"b.{c}").alias(f"b_{c}") for c in values])
+
+
 def sparse_cosine_pairs(vectors: DataFrame, id_col: str, term_col: str, weight_col: str,
                         min_score: float = 0.0, hot_term_rows: int = HOT_TERM_ROWS,
                         both_directions: bool = True) -> DataFrame:
@@ -42,21 +73,8 @@ def sparse_cosine_pairs(vectors: DataFrame, id_col: str, term_col: str, weight_c
     ``min_score``; both directions unless ``both_directions=False``
     (then ``id_a < id_b``). Weights must be non-negative."""
     unit = normalise(vectors, id_col, term_col, weight_col)
-    df = unit.groupBy("_term").agg(F.count("*").alias("_df"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_df") / F.lit(hot_term_rows))).cast("int")
-    rows = (unit.join(df.where(F.col("_df") > 1), "_term")
-            .withColumn("_s", blocks)
-            .withColumn("_k", F.pmod(F.xxhash64("_id"), F.col("_s")).cast("int"))
-            .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
-            .select("_term", F.least("_k", "_j").alias("_g1"), F.greatest("_k", "_j").alias("_g2"),
-                    "_k", "_id", "_w"))
-    a, b = rows.alias("a"), rows.alias("b")
-    cond = [F.col("a._term") == F.col("b._term"), F.col("a._g1") == F.col("b._g1"),
-            F.col("a._g2") == F.col("b._g2"), F.col("a._id") < F.col("b._id"),
-            ((F.col("a._k") == F.col("a._g1")) & (F.col("b._k") == F.col("a._g2")))
-            | ((F.col("a._k") == F.col("a._g2")) & (F.col("b._k") == F.col("a._g1")))]
-    prods = a.join(b, cond).select(F.col("a._id").alias("id_a"), F.col("b._id").alias("id_b"),
-                                   (F.col("a._w") * F.col("b._w")).alias("_p"))
+    prods = pairs_in_groups(unit, "_term", "_id", ["_w"], hot_term_rows) \
+        .select("id_a", "id_b", (F.col("a__w") * F.col("b__w")).alias("_p"))
     pairs = prods.groupBy("id_a", "id_b").agg(F.sum("_p").alias("cos")) \
         .where(F.col("cos") > F.lit(min_score))
     if not both_directions:

@@ -169,6 +169,17 @@ def approx_review_length_quantiles_job(spark: SparkSession, tables_dir: str) ->
     return approx_review_length_quantiles(Tables(spark, tables_dir).short_reviews)
 
 
+def near_duplicate_reviews(bodies: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of long reviews whose 5-code-point shingle sets have Jaccard >= threshold."""
+    from reelscope.operators.minhash import near_duplicate_pairs
+
+    return near_duplicate_pairs(bodies, "_id", "comment_detail", threshold)
+
+
+def near_duplicate_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_duplicate_reviews(Tables(spark, tables_dir).review_bodies)
+
+
 def publish_word_cloud(spark: SparkSession, tables_dir: str, path: str, kind: str = "short") -> None:
     """Replace the word-cloud serving folder for ``kind`` ('short' or 'long')."""
     job = word_cloud_short_job if kind == "short" else word_cloud_long_job
