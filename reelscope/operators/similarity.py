@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators.relational import top_k_per_group
+from reelscope.session import materialize
 
 # Rows of one term that a single join group may hold before the term is split.
 HOT_TERM_ROWS = 2_000
@@ -72,7 +73,8 @@ def sparse_cosine_pairs(vectors: DataFrame, id_col: str, term_col: str, weight_c
     """``(id_a, id_b, cos)`` for every pair of items with cosine above
     ``min_score``; both directions unless ``both_directions=False``
     (then ``id_a < id_b``). Weights must be non-negative."""
-    unit = normalise(vectors, id_col, term_col, weight_col)
+    # Read three times below (group sizes, and both sides of the join).
+    unit = materialize(normalise(vectors, id_col, term_col, weight_col))
     prods = pairs_in_groups(unit, "_term", "_id", ["_w"], hot_term_rows) \
         .select("id_a", "id_b", (F.col("a__w") * F.col("b__w")).alias("_p"))
     pairs = prods.groupBy("id_a", "id_b").agg(F.sum("_p").alias("cos")) \

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.indexing import dense_index
 from reelscope.operators.relational import top_k
 from reelscope.operators.similarity import dense_cosine_pairs, sparse_cosine_pairs, top_neighbours
+from reelscope.session import materialize
 from reelscope.sources.tables import Tables
 
 SEED = 42
@@ -139,7 +140,8 @@ def indexed_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with 32-bit user and item indexes ``u`` and ``i``."""
     users = dense_index(ratings, "mid", "u")
     items = dense_index(ratings, "media_id", "i")
-    return ratings.join(users, "mid").join(items, "media_id")
+    # Fitting iterates over the ratings and the id maps are read again after it.
+    return materialize(ratings.join(users, "mid").join(items, "media_id"))
 
 
 def als(seed: int = SEED, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG) -> ALS:

@@ -75,3 +75,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from there.
+
+    Used for intermediates that a plan reads several times (so they are
+    computed once) and to cut long lineages (so a lost executor re-reads
+    the written result instead of recomputing it from the sources).
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
