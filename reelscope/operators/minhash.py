@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.operators.segment import spread
 from reelscope.operators.similarity import pairs_in_groups
 from reelscope.session import materialize
 
@@ -87,7 +88,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str, threshold:
         return col.map(lambda s: signature(shingle_hashes(s, k), a, b).tolist())
 
     # Signatures are read twice by the band join; compute them once.
-    sigs = materialize(distinct.select("_key", minhash("_text").alias("_sig")))
+    sigs = materialize(spread(distinct).select("_key", minhash("_text").alias("_sig")))
     banded = sigs.select("_key", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda i: F.xxhash64(F.slice("_sig", i * rows + 1, rows)))).alias("_band", "_h"))

@@ -50,20 +50,22 @@ class Vocabulary:
 
 def build_vocabulary(lexicon: DataFrame, stop_words: DataFrame,
                      max_words: int = MAX_BROADCAST_WORDS) -> Vocabulary:
-    """Read the lexicon and stop words (bounded in size) into a Vocabulary."""
-    n = lexicon.count() + stop_words.count()
-    if n > max_words:
-        raise ValueError(f"lexicon and stop words hold {n} rows, above the broadcast "
-                         f"bound of {max_words}; raise max_words with executor memory")
-    han_words = (lexicon.where(F.regexp_like(F.col("word"), F.lit(r"^\p{IsHan}{2,}$")))
-                 .select("word").distinct())
-    dropped = lexicon.where(F.col("pos").isNull() | F.col("pos").isin(*DROPPED_POS)) \
-        .select("word")
+    """Read the lexicon and stop words (bounded in size) into a Vocabulary.
+
+    Two small collects; reading at most ``max_words + 1`` rows of each is
+    the size check, so an oversized table fails fast without being read whole.
+    """
+    lex = lexicon.select("word", "pos").limit(max_words + 1).collect()
     stops = (stop_words.select(trim_white_space(F.col("word")).alias("word"))
-             .where(F.col("word") != ""))
-    words = frozenset(r[0] for r in han_words.collect())
-    drop = frozenset(r[0] for r in dropped.unionByName(stops).distinct().collect()) \
-        | frozenset(EXTRA_STOP_WORDS)
+             .limit(max_words + 1).collect())
+    if len(lex) > max_words or len(stops) > max_words:
+        raise ValueError(f"lexicon or stop words exceed the broadcast bound of {max_words} "
+                         f"rows; raise max_words with executor memory")
+    han = _han_word_pattern()
+    words = frozenset(r["word"] for r in lex if r["word"] and han.fullmatch(r["word"]))
+    dropped = {r["word"] for r in lex if r["pos"] is None or r["pos"] in DROPPED_POS}
+    dropped |= {r["word"] for r in stops if r["word"]}
+    drop = frozenset(w for w in dropped if w is not None) | frozenset(EXTRA_STOP_WORDS)
     lengths = tuple(sorted({len(w) for w in words}, reverse=True))
     return Vocabulary(words, lengths, drop)
 
@@ -107,6 +109,13 @@ def _han_pattern():
     return _COMPILED["han"]
 
 
+def _han_word_pattern():
+    if "han_word" not in _COMPILED:
+        import regex
+        _COMPILED["han_word"] = regex.compile(r"\p{Han}{2,}")
+    return _COMPILED["han_word"]
+
+
 def _runs_pattern():
     if "runs" not in _COMPILED:
         import regex
@@ -128,10 +137,23 @@ def tokens_column(spark: SparkSession, vocab: Vocabulary, text: Column) -> Colum
     return segment(text)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage at least one task per core.
+
+    Large inputs arrive in many file splits and are left alone; a small
+    input read as a handful of splits is dealt round-robin across the
+    default parallelism, which costs a shuffle of that small input only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def explode_tokens(spark: SparkSession, df: DataFrame, text_col: str, vocab: Vocabulary,
                    keep: list[str], with_position: bool = False) -> DataFrame:
     """One row per kept token (``word``), optionally with its 1-based ``seq``."""
-    toks = df.where(F.col(text_col).isNotNull()) \
+    toks = spread(df.where(F.col(text_col).isNotNull())) \
         .select(*keep, tokens_column(spark, vocab, F.col(text_col)).alias("_tokens"))
     if with_position:
         return toks.select(*keep, F.posexplode("_tokens").alias("_pos", "word")) \
