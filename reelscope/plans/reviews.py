@@ -354,6 +354,26 @@ def run_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataF
     return written
 
 
+def publish_review_partition(spark: SparkSession, reviews: DataFrame, day, path: str) -> DataFrame:
+    """Replace the serving folder at ``path`` with local day ``day`` of short
+    reviews (never appended) and return what reading it back gives."""
+    export_review_partition(reviews, day).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_gated_short_reviews(spark: SparkSession, reviews: DataFrame, table: str, location: str,
+                             quarantine_path: str, run_date=None) -> DataFrame:
+    """The daily short-review load behind validation: rows failing any check
+    go to the quarantine folder (one row per failed check, replaced per run
+    day) and only rows passing every check enter the day partition."""
+    d, lo, hi = resolve_window(run_date, None, None)
+    window = reviews.where(ctime_in_window(F.col("ctime"), lo, hi))
+    (short_review_checks(window).withColumn("day", F.lit(d - dt.timedelta(days=1)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(quarantine_path))
+    return load_short_reviews(spark, passing_short_reviews(window), table, location, d)
+
+
 def upsert_reviews(spark: SparkSession, batch: DataFrame, location: str) -> str:
     """Merge a batch of crawled short reviews into the versioned table at
     ``location`` and return the new version's folder.

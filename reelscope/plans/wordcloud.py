@@ -183,6 +183,16 @@ def near_duplicate_reviews_job(spark: SparkSession, tables_dir: str) -> DataFram
     return near_duplicate_reviews(Tables(spark, tables_dir).review_bodies)
 
 
+def word_cloud_from_loads(spark: SparkSession, loaded: DataFrame, vocab: Vocabulary,
+                          k: int = TOP_WORDS) -> DataFrame:
+    """Word cloud over a loaded review table (``media_id``, ``comment_detail``,
+    all ``day`` partitions), as the serving job reads it."""
+    texts = (loaded.select("media_id", F.col("comment_detail").alias("text"))
+             .where(F.col("media_id").isNotNull() & F.col("text").isNotNull()))
+    return top_words(word_counts(spark, texts, vocab, ["media_id"]), ["media_id"], k) \
+        .select("media_id", "word", "word_num")
+
+
 def publish_word_cloud(spark: SparkSession, tables_dir: str, path: str, kind: str = "short") -> None:
     """Replace the word-cloud serving folder for ``kind`` ('short' or 'long')."""
     job = word_cloud_short_job if kind == "short" else word_cloud_long_job

@@ -106,3 +106,43 @@ def test_streaming_load_survives_restart_and_redelivery(spark, tmp_path):
     full = spark.read.parquet(os.path.join(data_root(), "sf0.001", "short_reviews.parquet"))
     expected = streaming.review_load_rows(full)
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(expected))
+
+
+def test_export_replaces_serving_folder(spark, tmp_path):
+    t = _tables(spark)
+    path = str(tmp_path / "serving")
+    reviews.publish_review_partition(spark, t.short_reviews, dt.date(2026, 6, 10), path)
+    back = reviews.publish_review_partition(spark, t.short_reviews, dt.date(2026, 6, 11), path)
+    expected = reviews.export_review_partition(t.short_reviews, dt.date(2026, 6, 11))
+    assert sorted(rows_of_spark(back.select(*expected.columns))) == sorted(rows_of_spark(expected))
+
+
+def test_gated_load_splits_failures_from_loaded_rows(spark, tmp_path):
+    t = _tables(spark, "odd")
+    run = dt.date(2026, 6, 20)
+    loaded = reviews.load_gated_short_reviews(spark, t.short_reviews, "gated_test",
+                                              str(tmp_path / "gated"), str(tmp_path / "quarantine"), run)
+    lo, hi = reviews.default_window(run)
+    window = t.short_reviews.where(reviews.ctime_in_window(F.col("ctime"), lo, hi))
+    bad = reviews.short_review_checks(window)
+    q = spark.read.parquet(str(tmp_path / "quarantine")).select("_id", "review_id", "reason")
+    assert sorted(rows_of_spark(q)) == sorted(rows_of_spark(bad))
+    assert loaded.count() == window.count() - bad.select("_id").distinct().count()
+    assert loaded.join(bad.select("review_id"), "review_id", "left_semi").count() == 0
+
+
+def test_word_cloud_from_loaded_table_equals_direct(spark, tmp_path):
+    from reelscope.operators.segment import build_vocabulary
+    from reelscope.plans import wordcloud
+    t = _tables(spark)
+    loc = str(tmp_path / "days")
+    reviews.run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews, loc,
+                                "2025-01-01", "2026-07-02", days_per_job=600)
+    loaded = spark.read.parquet(loc).where(F.col("kind") == "short")
+    vocab = build_vocabulary(t.word_lexicon, t.stop_words)
+    # The loads hold only reviews with a creation time.
+    timed = wordcloud.short_review_text(t.short_reviews.where(F.col("ctime").isNotNull()))
+    direct = wordcloud.top_words(wordcloud.word_counts(spark, timed, vocab, ["media_id"]),
+                                 ["media_id"]).select("media_id", "word", "word_num")
+    assert sorted(rows_of_spark(wordcloud.word_cloud_from_loads(spark, loaded, vocab))) == \
+        sorted(rows_of_spark(direct))
