@@ -82,39 +82,42 @@ def clean_catalogs(stream: DataFrame, portal: DataFrame, video: DataFrame,
                          video_survivors(video, run_date), rating_survivors(ratings, run_date))
 
 
-def catalog_titles(clean: CleanCatalogs) -> DataFrame:
+def catalog_titles(clean: CleanCatalogs, by_day: bool = False) -> DataFrame:
     """The merge spine: distinct normalised titles of all cleaned sources."""
-    return union_distinct(*(df.select(F.col("real_title").alias("title"))
+    day = ["create_date"] if by_day else []
+    return union_distinct(*(df.select(*day, F.col("real_title").alias("title"))
                             for df in (clean.ratings, clean.stream, clean.portal, clean.video)))
 
 
-def merge_catalogs(clean: CleanCatalogs) -> DataFrame:
-    """Left-join each cleaned source to the spine on the normalised title.
+def merge_catalogs(clean: CleanCatalogs, by_day: bool = False) -> DataFrame:
+    """Left-join each cleaned source to the spine on the normalised title
+    (and the crawl day when ``by_day``).
 
     A title with several survivors in two sources gets every combination
     (repeats survive), as the per-source rules define.
     """
-    r = clean.ratings.select(
+    day = ["create_date"] if by_day else []
+    r = clean.ratings.select(*day,
         F.col("real_title").alias("title"), F.col("season_id").alias("ratings_season_id"),
         F.col("region").alias("ratings_region"), "duration", "lang", "rating_count",
         "rating_value", "date_published")
     s = clean.stream.select(
-        F.col("real_title").alias("title"), "media_id", "is_started", "is_finish", "total_ep",
+        *day, F.col("real_title").alias("title"), "media_id", "is_started", "is_finish", "total_ep",
         "status", "danmakus", F.col("views").alias("stream_views"), "favorites",
         F.col("score").alias("stream_score"), "count", "can_watch",
         F.col("region").alias("stream_region"))
     p = clean.portal.select(
-        F.col("real_title").alias("title"), F.col("season_id").alias("portal_season_id"),
+        *day, F.col("real_title").alias("title"), F.col("season_id").alias("portal_season_id"),
         F.col("region").alias("portal_region"), "pub_year", F.col("score").alias("portal_score"),
         "mark_v", F.col("views").alias("portal_views"),
         F.col("update_info").alias("portal_update_info"))
     v = clean.video.select(
-        F.col("real_title").alias("title"), F.col("season_id").alias("video_season_id"),
+        *day, F.col("real_title").alias("title"), F.col("season_id").alias("video_season_id"),
         "pub_web", F.col("update_info").alias("video_update_info"), "screen_time",
         F.col("score").alias("video_score"))
-    out = catalog_titles(clean)
+    out = catalog_titles(clean, by_day)
     for side in (r, s, p, v):
-        out = out.join(side, "title", "left")
+        out = out.join(side, [*day, "title"], "left")
     return out
 
 
@@ -122,6 +125,32 @@ def _genre_rows(df: DataFrame, genres) -> DataFrame:
     return df.select(F.col("real_title").alias("title"), F.explode(genres).alias("types"))
 
 
+def clean_catalog_history(stream: DataFrame, portal: DataFrame, video: DataFrame,
+                          ratings: DataFrame) -> CleanCatalogs:
+    """Every snapshot day cleaned at once: the survivor rules group by
+    (crawl day, title), so one pass replaces a job per day."""
+    st = keep_extreme(stream, F.struct("create_date", "title"), "season_id", "min")
+    po = keep_extreme(portal.where(F.col("region").isNotNull() & F.col("views").isNotNull()),
+                      F.struct("create_date", "title"), "id", "max")
+    vi = video.where(F.col("title").isNotNull())
+    ra = with_normalized_title(
+        ratings.where(F.col("rating_value").isNotNull())
+        .withColumn("_inferred", infer_season(F.col("name"), F.col("alias"))),
+        "_inferred", "real_title")
+    ra = keep_extreme(ra, F.struct("create_date", "real_title"), "season_id", "max")
+    return CleanCatalogs(
+        with_normalized_title(st, "title", "real_title").select("real_title", *stream.columns),
+        with_normalized_title(po, "title", "real_title").select("real_title", *portal.columns),
+        with_normalized_title(vi, "title", "real_title").select("real_title", *video.columns),
+        ra.select("real_title", *ratings.columns))
+
+
+def catalog_merge_history(stream: DataFrame, portal: DataFrame, video: DataFrame,
+                          ratings: DataFrame) -> DataFrame:
+    """The merged catalogue of every snapshot day, keyed by (create_date, title)."""
+    return merge_catalogs(clean_catalog_history(stream, portal, video, ratings), by_day=True)
+
+
 def catalog_genres(clean: CleanCatalogs) -> DataFrame:
     """Distinct (title, genre) over the cleaned sources, genres untrimmed."""
     return union_distinct(
@@ -233,6 +262,12 @@ def merge_catalogs_job(spark: SparkSession, tables_dir: str, run_date=None) -> D
     return merge_catalogs(_clean(spark, tables_dir, run_date))
 
 
+def catalog_merge_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return catalog_merge_history(t.catalog_stream, t.catalog_portal, t.catalog_video,
+                                 t.catalog_ratings)
+
+
 def catalog_genres_job(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
     return catalog_genres(_clean(spark, tables_dir, run_date))
 

@@ -85,3 +85,20 @@ def test_non_han_runs(spark):
     vocab = build_vocabulary(lexicon, stops)
     # Made-up text: a Latin run glued to Han, a stop word, a one-letter run and full-width digits.
     assert cut_text("abc中文字 yyds x １２😀ok", vocab, _runs_pattern()) == ["abc", "中文", "１２", "ok"]
+
+
+def test_merge_history_equals_each_days_merge(spark):
+    import os
+
+    from reelscope.sources.tables import Tables
+    from tests.conftest import data_root
+    from tests.oracle import rows_of_spark
+
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    srcs = [t.catalog_stream, t.catalog_portal, t.catalog_video, t.catalog_ratings]
+    history = catalog.catalog_merge_history(*srcs)
+    for day in (dt.date(2026, 6, 24), dt.date(2026, 6, 30)):
+        one = catalog.merge_catalogs(catalog.clean_catalogs(*srcs, day))
+        got = history.where(F.col("create_date") == day).drop("create_date")
+        assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(one), key=str)
+    assert history.select("create_date").distinct().count() == 7
