@@ -42,23 +42,33 @@ def read_short_review_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def unique_reviews(stream: DataFrame) -> DataFrame:
-    """Each ``_id`` once, whatever the delivery order or repetition."""
-    return stream.dropDuplicates(["_id"])
+def unique_reviews(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each ``_id`` once, whatever the delivery order or repetition.
 
+    Without ``horizon`` the dedupe state keeps every id seen (exact for any
+    delivery order; the state is partitioned by id across the cluster). With
+    a horizon such as ``"30 days"`` ids are remembered only that long in
+    crawl time (``fetched_at``), which bounds the state; a copy redelivered
+    after that horizon would count again.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(["_id"])
+    return stream.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(["_id"])
 
-def review_load_rows(stream: DataFrame) -> DataFrame:
+
+def review_load_rows(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     """Load rows of the stream: one per distinct ``_id`` with a creation
     time, labelled with its own local day (late rows land in their day)."""
-    rows = unique_reviews(stream).where(F.col("ctime").isNotNull())
+    rows = unique_reviews(stream, horizon).where(F.col("ctime").isNotNull())
     return rows.select("review_id", decode_media_id(F.col("_id"), F.col("review_id")).alias("media_id"),
                        F.col("content").alias("comment_detail"),
                        local_day(F.col("ctime")).alias("day"))
 
 
-def start_review_load(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
+def start_review_load(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
+                      horizon: str | None = None):
     """Append the load rows to ``output`` partitioned by day (exactly once)."""
-    writer = (review_load_rows(stream).writeStream.format("parquet").outputMode("append")
+    writer = (review_load_rows(stream, horizon).writeStream.format("parquet").outputMode("append")
               .partitionBy("day").option("path", output).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -102,3 +102,18 @@ def test_merge_history_equals_each_days_merge(spark):
         got = history.where(F.col("create_date") == day).drop("create_date")
         assert sorted(rows_of_spark(got), key=str) == sorted(rows_of_spark(one), key=str)
     assert history.select("create_date").distinct().count() == 7
+
+
+def test_sessions_across_hour_buckets(spark):
+    from reelscope.plans.ratings import user_review_sessions
+
+    # Made-up rating times: gaps of exactly 1,800 s join, 1,801 s split, and a
+    # chain of short gaps runs across several hour buckets.
+    times = [0, 1800, 3601, 3590 + 7200, 3610 + 7200, 3620 + 7200, 20000, 20000, 21801]
+    rows = [(1, "short", 10, 5, 8.0, t) for t in times]
+    rows += [(i, "short", 10, 6, 8.0, 100 + 1700 * i) for i in range(2, 12)]
+    scores = spark.createDataFrame(rows, "review_id long, kind string, media_id long, mid long, "
+                                         "score double, ctime int")
+    got = sorted(tuple(r) for r in user_review_sessions(scores).collect())
+    assert got == [(5, 0, 1800, 2), (5, 3601, 3601, 1), (5, 10790, 10820, 3), (5, 20000, 20000, 1),
+                   (5, 21801, 21801, 1), (6, 3500, 18800, 10)]
