@@ -56,19 +56,30 @@ def unique_reviews(stream: DataFrame, horizon: str | None = None) -> DataFrame:
     return stream.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(["_id"])
 
 
-def review_load_rows(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def review_load_rows(stream: DataFrame, horizon: str | None = None,
+                     keep: list[str] = ()) -> DataFrame:
     """Load rows of the stream: one per distinct ``_id`` with a creation
     time, labelled with its own local day (late rows land in their day)."""
     rows = unique_reviews(stream, horizon).where(F.col("ctime").isNotNull())
-    return rows.select("review_id", decode_media_id(F.col("_id"), F.col("review_id")).alias("media_id"),
+    return rows.select(*keep, "review_id", decode_media_id(F.col("_id"), F.col("review_id")).alias("media_id"),
                        F.col("content").alias("comment_detail"),
                        local_day(F.col("ctime")).alias("day"))
 
 
 def start_review_load(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                      horizon: str | None = None):
-    """Append the load rows to ``output`` partitioned by day (exactly once)."""
-    writer = (review_load_rows(stream, horizon).writeStream.format("parquet").outputMode("append")
+                      horizon: str | None = None, files_per_day: int = 4):
+    """Append the load rows to ``output`` partitioned by day (exactly once).
+
+    Rows are routed to writers by (day, a hash of the review id modulo
+    ``files_per_day``), so each micro-batch writes at most ``files_per_day``
+    files per day however many shuffle partitions the dedupe state uses,
+    and a busy day is still written by several tasks. Size it to the batch
+    volume of one day divided by the wanted file size.
+    """
+    rows = review_load_rows(stream.withColumn(
+        "_writer", F.pmod(F.xxhash64("_id"), F.lit(files_per_day))), horizon, keep=["_writer"])
+    rows = rows.repartition("day", "_writer").drop("_writer")
+    writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("day").option("path", output).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
