@@ -52,3 +52,16 @@ def require_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop rows with a null in any of ``cols`` (NaN is kept)."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
     return df.where(cond)
+
+
+def conform(df: DataFrame, mapping: dict[str, tuple[str, str | None]]) -> DataFrame:
+    """Select, rename and cast columns: ``{out: (source, type or None)}``.
+
+    Casts use ``try_cast``, so a value that does not fit gives null instead
+    of failing the job; columns not named are dropped.
+    """
+    cols = []
+    for out, (src, typ) in mapping.items():
+        c = F.col(src)
+        cols.append((c.try_cast(typ) if typ else c).alias(out))
+    return df.select(*cols)

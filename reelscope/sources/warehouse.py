@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -27,6 +28,16 @@ def create_partitioned_table(spark: SparkSession, name: str, schema: T.StructTyp
         f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{location}'")
 
 
+def read_warehouse_table(spark: SparkSession, name: str, columns: list[str] | None = None,
+                         day=None) -> DataFrame:
+    """Scan a catalog table, optionally one ``day`` partition (pruned at
+    planning time) and only the named columns."""
+    df = spark.table(name)
+    if day is not None:
+        df = df.where(df["day"] == F.lit(day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))))
+    return df.select(*columns) if columns else df
+
+
 def register_external_table(spark: SparkSession, name: str, schema: T.StructType,
                             location: str, fmt: str = "parquet") -> None:
     """Expose a written folder as a table with a declared schema."""
