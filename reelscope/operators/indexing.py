@@ -12,11 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INDEX_BUCKETS = 256
+VALUES_PER_BUCKET = 1_000_000
 
 
 def dense_index(values: DataFrame, col: str, out: str = "idx",
-                buckets: int = INDEX_BUCKETS) -> DataFrame:
-    """``(col, out)`` for the distinct non-null values of ``col``."""
+                buckets: int | None = None) -> DataFrame:
+    """``(col, out)`` for the distinct non-null values of ``col``.
+
+    Without ``buckets`` their number follows an approximate distinct count
+    (one scalar), about a million values per bucket and at least 256.
+    """
+    if buckets is None:
+        n = values.select(F.approx_count_distinct(col)).first()[0] or 0
+        buckets = max(INDEX_BUCKETS, -(-int(n) // VALUES_PER_BUCKET))
     d = values.select(col).where(F.col(col).isNotNull()).distinct() \
         .withColumn("_b", F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int"))
     local = d.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(col)))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,11 +29,15 @@ HOT_TERM_ROWS = 2_000
 
 
 def normalise(vectors: DataFrame, id_col: str, term_col: str, weight_col: str) -> DataFrame:
-    """Unit-length sparse vectors; zero weights and zero-norm items drop out."""
-    nz = vectors.where(F.col(weight_col) != 0)
-    norm = F.sqrt(F.sum(F.col(weight_col) * F.col(weight_col)).over(Window.partitionBy(id_col)))
-    return nz.select(F.col(id_col).alias("_id"), F.col(term_col).alias("_term"),
-                     (F.col(weight_col) / norm).alias("_w"))
+    """Unit-length sparse vectors; zero weights and zero-norm items drop out.
+
+    Norms come from an aggregate that combines map-side, joined back by item,
+    so an item with a very long vector never gathers it on one task.
+    """
+    nz = vectors.where(F.col(weight_col) != 0).select(
+        F.col(id_col).alias("_id"), F.col(term_col).alias("_term"), F.col(weight_col).alias("_x"))
+    norms = nz.groupBy("_id").agg(F.sqrt(F.sum(F.col("_x") * F.col("_x"))).alias("_n"))
+    return nz.join(norms, "_id").select("_id", "_term", (F.col("_x") / F.col("_n")).alias("_w"))
 
 
 def pairs_in_groups(rows: DataFrame, group_col: str, id_col: str, values: list[str] = (),
