@@ -3,7 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from reelscope.operators.relational import conform
 from reelscope.plans.reviews import LOAD_SCHEMA, short_review_load
