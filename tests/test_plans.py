@@ -37,3 +37,19 @@ def test_segmentation_runs_in_arrow_batches(spark):
     p = plan(wordcloud.word_cloud_short_job(spark, folder()))
     assert "ArrowEvalPython" in p and "BatchEvalPython" not in p
     assert "WindowGroupLimit" in p
+
+
+def test_local_days_do_not_depend_on_the_session_zone(spark):
+    from tests.oracle import rows_of_spark
+
+    def run():
+        return (sorted(rows_of_spark(reviews.review_partition_counts_job(spark, folder()))),
+                sorted(rows_of_spark(reviews.ingest_short_reviews_job(spark, folder(), "2026-06-20"))))
+
+    base = run()
+    try:
+        for zone in ("Asia/Shanghai", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
