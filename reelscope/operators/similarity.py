@@ -146,12 +146,3 @@ def dense_cosine_pairs(vectors: DataFrame, id_col: str, vec_col: str,
                              "cos": out_s})
 
     return fan.groupBy("_g1", "_g2").applyInPandas(multiply, schema)
-
-
-def cosine_literal(col_a: Column, col_b: Column) -> Column:
-    """Cosine of two array columns as one native expression (for small inputs
-    and tests)."""
-    dot = F.aggregate(F.zip_with(col_a, col_b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
-    na = F.sqrt(F.aggregate(col_a, F.lit(0.0), lambda s, x: s + x * x))
-    nb = F.sqrt(F.aggregate(col_b, F.lit(0.0), lambda s, x: s + x * x))
-    return F.try_divide(dot, na * nb)
