@@ -12,7 +12,9 @@ pronouns, particles and interjections).
 The lexicon and stop words are fixed-size reference tables. They are read
 once on the driver, checked against a size bound and broadcast; the
 segmentation itself runs in an Arrow-batched pandas UDF, one pass per text
-with set lookups, and returns the kept tokens in text order.
+with set lookups, and returns the kept tokens in text order. A lexicon
+above the bound is never collected: batch jobs then cut by joins instead
+(``segment_join``), with the same result.
 """
 
 from __future__ import annotations
@@ -48,19 +50,27 @@ class Vocabulary:
     drop: frozenset
 
 
+@dataclass(frozen=True)
+class JoinVocabulary:
+    """A lexicon too large to broadcast: segmentation then runs as joins
+    (see ``segment_join``)."""
+    lexicon: DataFrame
+    stop_words: DataFrame
+
+
 def build_vocabulary(lexicon: DataFrame, stop_words: DataFrame,
-                     max_words: int = MAX_BROADCAST_WORDS) -> Vocabulary:
+                     max_words: int = MAX_BROADCAST_WORDS) -> Vocabulary | JoinVocabulary:
     """Read the lexicon and stop words (bounded in size) into a Vocabulary.
 
     Two small collects; reading at most ``max_words + 1`` rows of each is
-    the size check, so an oversized table fails fast without being read whole.
+    the size check. Above the bound nothing is collected and the tables are
+    kept for the join-based segmentation instead.
     """
     lex = lexicon.select("word", "pos").limit(max_words + 1).collect()
     stops = (stop_words.select(trim_white_space(F.col("word")).alias("word"))
              .limit(max_words + 1).collect())
     if len(lex) > max_words or len(stops) > max_words:
-        raise ValueError(f"lexicon or stop words exceed the broadcast bound of {max_words} "
-                         f"rows; raise max_words with executor memory")
+        return JoinVocabulary(lexicon, stop_words)
     han = _han_word_pattern()
     words = frozenset(r["word"] for r in lex if r["word"] and han.fullmatch(r["word"]))
     dropped = {r["word"] for r in lex if r["pos"] is None or r["pos"] in DROPPED_POS}
@@ -125,6 +135,9 @@ def _runs_pattern():
 
 def tokens_column(spark: SparkSession, vocab: Vocabulary, text: Column) -> Column:
     """``array<string>`` of the kept tokens of ``text`` (null text: null)."""
+    if isinstance(vocab, JoinVocabulary):
+        raise ValueError("per-row token columns need a broadcast lexicon; the lexicon exceeds "
+                         "the broadcast bound (batch jobs segment by joins instead)")
     # Broadcast plain containers: they unpickle without this package.
     shared = spark.sparkContext.broadcast((vocab.words, vocab.lengths, vocab.drop))
 
@@ -153,6 +166,10 @@ def spread(df: DataFrame) -> DataFrame:
 def explode_tokens(spark: SparkSession, df: DataFrame, text_col: str, vocab: Vocabulary,
                    keep: list[str], with_position: bool = False) -> DataFrame:
     """One row per kept token (``word``), optionally with its 1-based ``seq``."""
+    if isinstance(vocab, JoinVocabulary):
+        from reelscope.operators.segment_join import explode_tokens_by_join
+        return explode_tokens_by_join(df, text_col, vocab.lexicon, vocab.stop_words, keep,
+                                      with_position)
     toks = spread(df.where(F.col(text_col).isNotNull())) \
         .select(*keep, tokens_column(spark, vocab, F.col(text_col)).alias("_tokens"))
     if with_position:

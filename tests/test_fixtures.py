@@ -117,3 +117,24 @@ def test_sessions_across_hour_buckets(spark):
     got = sorted(tuple(r) for r in user_review_sessions(scores).collect())
     assert got == [(5, 0, 1800, 2), (5, 3601, 3601, 1), (5, 10790, 10820, 3), (5, 20000, 20000, 1),
                    (5, 21801, 21801, 1), (6, 3500, 18800, 10)]
+
+
+def test_oversized_lexicon_segments_by_joins(spark):
+    import os
+
+    from reelscope.operators.segment import JoinVocabulary
+    from reelscope.plans.wordcloud import review_tokens, short_review_text, top_words, word_counts
+    from reelscope.sources.tables import Tables
+    from tests.conftest import data_root
+    from tests.oracle import rows_of_spark
+
+    t = Tables(spark, os.path.join(data_root(), "odd"))
+    small = build_vocabulary(t.word_lexicon, t.stop_words)
+    joined = build_vocabulary(t.word_lexicon, t.stop_words, max_words=100)
+    assert isinstance(joined, JoinVocabulary)
+    texts = short_review_text(t.short_reviews)
+    cloud = [sorted(rows_of_spark(top_words(word_counts(spark, texts, v, ["media_id"]), ["media_id"])))
+             for v in (small, joined)]
+    assert cloud[0] == cloud[1]
+    toks = [sorted(rows_of_spark(review_tokens(spark, t.short_reviews, v))) for v in (small, joined)]
+    assert toks[0] == toks[1]
