@@ -211,7 +211,7 @@ def encode_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         def encode(doc_id, text):
             ids_hash, bytes_hash, tokens = hashlib.sha256(), hashlib.sha256(), 0
             for pieces in split_pieces(text or "", pattern):
-                new = list(set(pieces) - written.keys())
+                new = list(set(pieces).difference(written))
                 if len(written) + len(new) > _CACHED_PIECES:
                     written.clear()
                     decoded.clear()
