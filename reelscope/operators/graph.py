@@ -1,11 +1,11 @@
-"""Connected components of an undirected edge list, by min-label propagation.
+"""Connected components of an undirected edge list.
 
-Every vertex starts with its own id as label; each round a vertex takes the
-smallest label among itself and its neighbours, then jumps to its label's
-label (path halving), which cuts the rounds needed on long chains. Each
-round is a join and a map-side-combined ``min`` aggregate, so a hub vertex
-never gathers its neighbours on one task. The labels are checkpointed to
-the session's checkpoint folder each round to keep the lineage short.
+Every vertex points to a smaller vertex of its component. In each round a
+vertex offers the smallest pointer found next to it both to itself and to
+the vertex it points to, and then skips one step along its pointers. Whole
+subtrees move at once, so long chains finish in few rounds. Each round is
+made of joins and a ``min`` that combines map-side, so a hub never gathers
+its neighbours in one task, and its result is checkpointed.
 """
 
 from __future__ import annotations
@@ -13,34 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.session import ensure_checkpoint_dir
+from reelscope.session import materialize
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
-    """``(vertex, component)`` for every vertex with an edge; the component
-    id is the smallest vertex id of its component."""
-    ensure_checkpoint_dir(edges.sparkSession)
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(vertex, component)`` for every vertex with an edge to another one.
+
+    The component is its smallest vertex. Rounds go on until nothing changes.
+    """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("label")) \
-        .withColumnRenamed("a", "v").checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among neighbours.
-        nb = (both.join(labels.withColumnRenamed("v", "b"), "b")
-              .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "v"))
-        step = (labels.join(nb, "v", "left")
-                .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Path halving: adopt the label of the current label.
-        hop = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.v"), "left") \
-            .select(F.col("s.v").alias("v"),
-                    F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                    .alias("label"))
-        new = hop.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "v"))
+    while True:
+        near = labels.select(F.col("v").alias("to"), F.col("to").alias("skip"))
+        skips = labels.join(near, "to")
+        found = both.join(skips.select(F.col("v").alias("b"), "skip"), "b").groupBy("a").agg(F.min("skip").alias("best"))
+        offers = skips.join(found, skips["v"] == found["a"]) \
+            .select("v", "to", F.least("skip", "best").alias("new"))
+        own = offers.select("v", "new", F.col("to").alias("old"))
+        passed = offers.select(F.col("to").alias("v"), "new", F.lit(None).cast(labels.schema["v"].dataType).alias("old"))
+        merged = own.unionByName(passed).groupBy("v").agg(F.min("new").alias("to"), F.max("old").alias("old"))
+        step = materialize(merged)
+        labels = step.select("v", "to")
+        if step.where(F.col("to") != F.col("old")).isEmpty():
+            return labels.select(F.col("v").alias("vertex"), F.col("to").alias("component"))
