@@ -13,14 +13,14 @@ import hashlib
 import heapq
 import os
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.llm.common import documents, map_rows
+from reelscope.llm.common import documents, map_groups
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -208,27 +208,37 @@ def encode_digests(docs: DataFrame, rank_file: str) -> DataFrame:
         written: dict[str, str] = {}
         decoded: dict[str, bytes] = {}
 
-        def encode(doc_id, text):
+        def learn(pieces: set[str]) -> None:
+            new = list(pieces.difference(written))
+            if len(written) + len(new) > _CACHED_PIECES:
+                written.clear()
+                decoded.clear()
+                new = list(pieces)
+            for piece, ids in zip(new, bpe.encode_pieces([p.encode() for p in new]) if new else ()):
+                written[piece] = " ".join(map(str, ids))
+                decoded[piece] = bpe.decode(ids)
+
+        def digest(doc_id: int, parts: Iterable[list[str]]) -> tuple:
             ids_hash, bytes_hash, tokens = hashlib.sha256(), hashlib.sha256(), 0
-            for pieces in split_pieces(text or "", pattern):
-                new = list(set(pieces).difference(written))
-                if len(written) + len(new) > _CACHED_PIECES:
-                    written.clear()
-                    decoded.clear()
-                    new = list(set(pieces))
-                for piece, ids in zip(new, bpe.encode_pieces([p.encode() for p in new])):
-                    written[piece] = " ".join(map(str, ids))
-                    decoded[piece] = bpe.decode(ids)
+            for pieces in parts:
+                learn(set(pieces))
                 if pieces:
                     line = " ".join(map(written.__getitem__, pieces))
                     ids_hash.update((" " + line if tokens else line).encode())
                     tokens += line.count(" ") + 1
                     bytes_hash.update(b"".join(map(decoded.__getitem__, pieces)))
-            return [(doc_id, tokens, ids_hash.hexdigest(), bytes_hash.hexdigest())]
+            return doc_id, tokens, ids_hash.hexdigest(), bytes_hash.hexdigest()
+
+        def encode(rows):
+            # The pieces of many short texts share one set of matrices.
+            short = [pattern.findall(text or "") if len(text or "") <= _WINDOW else None for _, text in rows]
+            learn({piece for pieces in short if pieces for piece in pieces})
+            return [digest(doc_id, split_pieces(text, pattern) if pieces is None else [pieces])
+                    for (doc_id, text), pieces in zip(rows, short)]
         return encode
 
-    return map_rows(docs.select("doc_id", "text"),
-                    "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", start)
+    return map_groups(docs.select("doc_id", "text"), "doc_id long, n_tokens long, ids_sha256 string, "
+                      "decoded_sha256 string", start, _WINDOW)
 
 
 def byte_bpe_digests(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,13 +22,15 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string")) % divisor
 
 
-def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
-    """Apply Python to every row without leaving Arrow batches.
-
-    ``start()`` runs once per task and returns the row function, so models
-    and caches are built once. The row function takes the column values and
-    yields output tuples. Rows are converted one at a time, so a long text
-    is never held next to copies of its whole batch.
+def map_groups(df: DataFrame, schema: str, start: Callable[[], Callable[[list[tuple]], Iterable[tuple]]],
+               characters: int) -> DataFrame:
+    """Apply Python to small groups of rows without leaving Arrow batches.
+
+    ``start()`` runs once per task, so models and caches are built once. The
+    function it returns gets a list of rows with about ``characters``
+    characters of text, or one longer row, and yields output tuples. Rows are
+    converted as needed, so a long text is never held next to copies of its
+    whole batch.
     """
     ddl = T.StructType.fromDDL(schema)
     arrow = to_arrow_schema(ddl)
@@ -36,15 +38,29 @@ def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., Itera
     def run(batches):
         work = start()
         for batch in batches:
-            rows = [out for i in range(batch.num_rows)
-                    for out in work(*(c[i].as_py() for c in batch.columns))]
-            columns = list(zip(*rows)) if rows else [()] * len(arrow)
+            out, group, held = [], [], 0
+            for i in range(batch.num_rows):
+                group.append(tuple(c[i].as_py() for c in batch.columns))
+                held += sum(len(x) for x in group[-1] if isinstance(x, str))
+                if held >= characters or i == batch.num_rows - 1:
+                    out += work(group)
+                    group, held = [], 0
+            columns = list(zip(*out)) if out else [()] * len(arrow)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
     return df.mapInArrow(run, ddl)
 
 
+def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., Iterable[tuple]]]) -> DataFrame:
+    """Like ``map_groups``, for a function of one row's values."""
+    def each():
+        work = start()
+        return lambda rows: [out for row in rows for out in work(*row)]
+
+    return map_groups(df, schema, each, 1)
+
+
 def sample_per_group(df: DataFrame, group: str, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of each group, the same ones on every run.
 

@@ -134,7 +134,7 @@ def predict_languages(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & (id_remainder(5) != 0))
     picked = sample_per_group(known.select("doc_id", "lang"), "lang", "doc_id", TRAINING_TEXTS)
-    profiles = learn_profiles(known.join(picked.select("doc_id"), "doc_id", "left_semi"))
+    profiles = learn_profiles(known.join(F.broadcast(picked.select("doc_id")), "doc_id", "left_semi"))
     return identify(docs, profiles).select(
         "doc_id", (id_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
 

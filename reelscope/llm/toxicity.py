@@ -150,7 +150,7 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     picked = sample_per_group(known, "toxic", "doc_id", limit)
     weights = {label: max(1.0, n / limit) for label, n in counts.items()}
-    return train(docs.select("doc_id", "text").join(picked, "doc_id"), weights)
+    return train(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), weights)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
