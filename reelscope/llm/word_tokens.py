@@ -11,7 +11,6 @@ import re
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
@@ -22,6 +21,7 @@ _WINDOW = 1 << 20
 _CONTROL = re.compile("[\x1c-\x1f]")
 _PLAIN_SPACE = re.compile("[ \t\r\n]+")
 _SPACE = re.compile(r"\s")
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -39,6 +39,13 @@ def windows(text: str) -> Iterator[str]:
     yield text[at:]
 
 
+def byte_characters() -> dict[int, str]:
+    """The visible character that stands for each byte in the vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordTokenizer:
     """Encodes texts as little-endian unsigned 32-bit ids, with a bounded cache of words."""
 
@@ -46,6 +53,10 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.written = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        visible = byte_characters()
+        self.letters = {c: "".join(visible[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
@@ -68,9 +79,17 @@ class WordTokenizer:
         # A comma or stop after a letter or digit is always a token of its own.
         ends = {w for w in words if len(w) > 1 and w[-1] in ".," and w[-2].isalnum()}
         bare = {w[:-1] for w in ends} | {w[-1] for w in ends} | (words - ends)
-        missing = list(bare.difference(self.known))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        other = []
+        for word in bare.difference(self.known):
+            if _LATIN.fullmatch(word):
+                # Nothing to normalise or split: the model can take the word as it is.
+                low = word.lower()
+                tokens = self.model.tokenize(low if low.isascii() else low.translate(self.letters))
+                self.known[word] = b"".join([self.written[t.id] for t in tokens])
+            else:
+                other.append(word)
+        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = b"".join([self.written[i] for i in found.ids])
         for word in ends:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
