@@ -82,33 +82,36 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         def work(doc_id, text):
             hashes, keys = window_hashes((text or "").encode())
             starts, digests = runs(hashes, keys)
-            return [(doc_id, keys[starts].view(np.int64).tolist(), digests.view(np.int64).tolist())] * (len(starts) > 0)
+            return [(doc_id, i, *r) for i, r in enumerate(zip(keys[starts].view(np.int64).tolist(),
+                                                              digests.view(np.int64).tolist()))]
         return work
 
-    listed = materialize(map_rows(docs.select("doc_id", "text"),
-                                  "doc_id long, keys array<long>, digests array<long>", list_runs))
-    each = listed.select("doc_id", F.posexplode(F.arrays_zip("keys", "digests")).alias("run", "r")) \
-        .select("doc_id", "run", F.col("r.keys").alias("key"), F.col("r.digests").alias("digest"))
-    equal = each.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "run")).alias("first"))
-    kinds = equal.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("all")).where(F.col("all") > 1)
-    shared = materialize(equal.join(kinds, "key").select("key", "digest", "n", "kinds", "first"))
-    marked = each.join(shared, ["key", "digest"]).select(
+    texts = docs.select("doc_id", "text")
+    each = map_rows(texts, "doc_id long, run int, key long, digest long", list_runs)
+    common = each.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("key")
+    found = materialize(each.join(common, "key").withColumn("place", F.xxhash64("doc_id", "run")))
+    equal = found.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    kinds = equal.groupBy("key").agg(F.count("*").alias("kinds"))
+    # One run of each kind speaks for its equals when kinds are compared.
+    marked = found.join(equal.join(kinds, "key"), ["key", "digest"]).select(
         "doc_id", "run", (F.col("n") > 1).alias("whole"),
-        ((F.col("kinds") > 1) & (F.col("first") == F.struct("doc_id", "run"))).alias("ask"))
+        ((F.col("kinds") > 1) & (F.col("first") == F.col("place"))).alias("ask"))
     per_doc = materialize(marked.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("whole"), F.col("run"))).alias("whole"),
         F.collect_list(F.when(F.col("ask"), F.col("run"))).alias("ask")))
 
     def list_windows():
         def work(doc_id, text, ask):
+            if not ask:
+                return []
             hashes, keys = window_hashes((text or "").encode())
             inside = _inside(runs(hashes, keys)[0], len(keys), ask)
-            return [(doc_id, np.unique(hashes[inside]).view(np.int64).tolist())]
+            return [(doc_id, h) for h in np.unique(hashes[inside]).view(np.int64).tolist()]
         return work
 
-    asked = docs.select("doc_id", "text").join(per_doc.where(F.size("ask") > 0).select("doc_id", "ask"), "doc_id")
-    windows = materialize(map_rows(asked, "doc_id long, hashes array<long>", list_windows)) \
-        .select("doc_id", F.explode("hashes").alias("hash"))
+    # The caller joins the texts in the same way, so Spark shuffles them once for both.
+    windows = map_rows(texts.join(per_doc.select("doc_id", "ask"), "doc_id", "left"), "doc_id long, hash long",
+                       list_windows)
     again = windows.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("hash")
     parts = windows.join(again, "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("parts"))
     return per_doc.select("doc_id", "whole").join(parts, "doc_id", "left")
