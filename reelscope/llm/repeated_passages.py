@@ -5,8 +5,8 @@ smallest inner 32-byte string form a run, so equal windows always lie in runs
 with the same key. Runs are compared in two steps. Equal runs are found by a
 digest, which settles the inside of every repeated passage. Only runs that
 share their key but not their digest, at the edges of passages, are compared
-window by window. Counts combine before each shuffle, so a passage that a
-third of all documents share costs no more than any other.
+window by window: within a task if a key has few different runs, else through
+counts of single windows, which combine before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from reelscope.session import materialize
 
 WINDOW = 200
 _GRAM = 32
+WIDE_KEY = 10_000
+TASK_RUNS = 20_000
 _GRAMS = WINDOW - _GRAM + 1
 _K1, _K2, _K3 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9))
 
@@ -76,8 +78,30 @@ def _inside(starts: np.ndarray, n: int, chosen: list[int]) -> np.ndarray:
     return np.repeat(mark, np.diff(np.append(starts, n)))
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, whole, parts``: per document its repeated runs and the hashes of other repeated windows."""
+def _match_runs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Stretches of windows, by their first and last start, that occur again among the given runs."""
+    pieces = rows["piece"].tolist()
+    hashes = window_hashes(b"".join(pieces))[0]
+    lengths = np.array([len(p) for p in pieces])
+    own = lengths - WINDOW + 1
+    piece = np.repeat(np.arange(len(pieces)), own)
+    place = np.arange(len(piece)) - np.repeat(np.cumsum(own) - own, own)
+    values = hashes[np.repeat(np.cumsum(lengths) - lengths, own) + place]
+    order = np.sort(values)
+    again = np.isin(values, order[1:][order[1:] == order[:-1]])
+    piece, place = piece[again], place[again]
+    breaks = np.flatnonzero((np.diff(piece) != 0) | (np.diff(place) != 1))
+    first, last = np.concatenate(([0], breaks + 1))[:len(piece)], np.append(breaks, len(piece) - 1)[:len(piece)]
+    at = rows["at"].to_numpy()[piece] + place
+    return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[piece[first]], "first": at[first], "last": at[last]})
+
+
+def repeated_windows(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
+    """Per document the repeated windows outside of it or in it.
+
+    ``doc_id``, ``whole`` (numbers of repeated runs), ``parts`` (hashes of
+    windows) and ``stretches`` (first and last start of a row of windows).
+    """
     def list_runs():
         def work(doc_id, text):
             hashes, keys = window_hashes((text or "").encode())
@@ -93,31 +117,48 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     equal = found.groupBy("key", "digest").agg(F.count("*").alias("n"), F.min("place").alias("first"))
     kinds = equal.groupBy("key").agg(F.count("*").alias("kinds"))
     # One run of each kind speaks for its equals when kinds are compared.
+    asks = (F.col("kinds") > 1) & (F.col("first") == F.col("place"))
     marked = found.join(equal.join(kinds, "key"), ["key", "digest"]).select(
-        "doc_id", "run", (F.col("n") > 1).alias("whole"),
-        ((F.col("kinds") > 1) & (F.col("first") == F.col("place"))).alias("ask"))
-    per_doc = materialize(marked.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("whole"), F.col("run"))).alias("whole"),
-        F.collect_list(F.when(F.col("ask"), F.col("run"))).alias("ask")))
+        "doc_id", "run", (F.col("n") > 1).alias("whole"), (asks & (F.col("kinds") <= wide_key)).alias("ask"),
+        (asks & (F.col("kinds") > wide_key)).alias("wide"))
+    per_doc = materialize(marked.groupBy("doc_id").agg(*[
+        F.collect_list(F.when(F.col(c), F.col("run"))).alias(c) for c in ("whole", "ask", "wide")]))
 
-    def list_windows():
-        def work(doc_id, text, ask):
+    def list_pieces():
+        def work(doc_id, text, ask, wide):
             if not ask:
                 return []
+            data = (text or "").encode()
+            hashes, keys = window_hashes(data)
+            starts = runs(hashes, keys)[0]
+            ends = np.append(starts[1:], len(keys)) + WINDOW - 1
+            return [(doc_id, int(keys[starts[i]].view(np.int64)), int(starts[i]), data[starts[i]:ends[i]]) for i in ask]
+        return work
+
+    def list_windows():
+        def work(doc_id, text, ask, wide):
+            if not wide:
+                return []
             hashes, keys = window_hashes((text or "").encode())
-            inside = _inside(runs(hashes, keys)[0], len(keys), ask)
+            inside = _inside(runs(hashes, keys)[0], len(keys), wide)
             return [(doc_id, h) for h in np.unique(hashes[inside]).view(np.int64).tolist()]
         return work
 
-    # The caller joins the texts in the same way, so Spark shuffles them once for both.
-    windows = map_rows(texts.join(per_doc.select("doc_id", "ask"), "doc_id", "left"), "doc_id long, hash long",
-                       list_windows)
+    # The caller joins the texts in the same way, so Spark shuffles them once for all.
+    asked = texts.join(per_doc.select("doc_id", "ask", "wide"), "doc_id", "left")
+    tasks = 1 + (per_doc.agg(F.sum(F.size("ask"))).first()[0] or 0) // TASK_RUNS
+    stretches = map_rows(asked, "doc_id long, key long, at long, piece binary", list_pieces) \
+        .groupBy(F.pmod(F.xxhash64("key"), F.lit(tasks))) \
+        .applyInPandas(_match_runs, "doc_id long, first long, last long") \
+        .groupBy("doc_id").agg(F.collect_list(F.array("first", "last")).alias("stretches"))
+    windows = map_rows(asked, "doc_id long, hash long", list_windows)
     again = windows.groupBy("hash").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("hash")
     parts = windows.join(again, "hash").groupBy("doc_id").agg(F.collect_list("hash").alias("parts"))
-    return per_doc.select("doc_id", "whole").join(parts, "doc_id", "left")
+    return per_doc.select("doc_id", "whole").join(parts, "doc_id", "left").join(stretches, "doc_id", "left")
 
 
-def covered_bytes(data: bytes, whole: list[int] | None, parts: list[int] | None) -> np.ndarray:
+def covered_bytes(data: bytes, whole: list[int] | None, parts: list[int] | None,
+                  stretches: list[list[int]] | None) -> np.ndarray:
     """Marks every byte in a window that occurs again, in this text or in another."""
     hashes, keys = window_hashes(data)
     cover = np.zeros(len(data) + 1, dtype=np.int32)
@@ -128,33 +169,36 @@ def covered_bytes(data: bytes, whole: list[int] | None, parts: list[int] | None)
         values = np.concatenate((own, np.array([] if parts is None else parts, dtype=np.int64).view(np.uint64)))
         if len(values):
             again |= np.isin(hashes, values)
+        for first, last in [] if stretches is None else stretches:
+            again[first:last + 1] = True
         edges = np.diff(np.concatenate(([0], again.view(np.int8), [0])))
         np.add.at(cover, np.flatnonzero(edges == 1), 1)
         np.add.at(cover, np.flatnonzero(edges == -1) + WINDOW - 1, -1)
     return np.cumsum(cover[:-1]) > 0
 
 
-def _with_repeats(docs: DataFrame) -> DataFrame:
-    found = repeated_windows(docs).select(F.col("doc_id").alias("_id"), F.col("whole").alias("_whole"),
-                                          F.col("parts").alias("_parts"))
+def _with_repeats(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
+    found = repeated_windows(docs, wide_key).select(
+        F.col("doc_id").alias("_id"), F.col("whole").alias("_whole"), F.col("parts").alias("_parts"),
+        F.col("stretches").alias("_stretches"))
     return docs.join(found, docs["doc_id"] == found["_id"], "left").drop("_id")
 
 
-def removal_digests(docs: DataFrame) -> DataFrame:
+def removal_digests(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row.
 
     A null text counts as empty. Texts shorter than a window lose nothing.
     """
     def start():
-        def work(doc_id, text, whole, parts):
+        def work(doc_id, text, whole, parts, stretches):
             data = (text or "").encode()
-            gone = covered_bytes(data, whole, parts)
+            gone = covered_bytes(data, whole, parts, stretches)
             kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
             spans = int(np.count_nonzero(np.diff(np.concatenate(([0], gone.view(np.int8)))) == 1))
             return [(doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest())]
         return work
 
-    return map_rows(_with_repeats(docs.select("doc_id", "text")), "doc_id long, n_bytes long, n_removed long, "
+    return map_rows(_with_repeats(docs.select("doc_id", "text"), wide_key), "doc_id long, n_bytes long, n_removed long, "
                     "n_spans long, kept_sha256 string", start)
 
 
@@ -164,18 +208,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in half goes as a whole. Null texts stay null.
     """
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, wholes: pd.Series, parts: pd.Series) -> pd.Series:
+    def cut(texts: pd.Series, wholes: pd.Series, parts: pd.Series, stretches: pd.Series) -> pd.Series:
         out = []
-        for text, whole, part in zip(texts, wholes, parts):
+        for text, *found in zip(texts, wholes, parts, stretches):
             if text is not None:
                 data = text.encode()
-                gone = covered_bytes(data, whole, part)
+                gone = covered_bytes(data, *found)
                 text = np.frombuffer(data, np.uint8)[~gone].tobytes().decode(errors="ignore")
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    found = _with_repeats(docs)
-    return found.withColumn("text", cut("text", "_whole", "_parts")) \
+    marked = _with_repeats(docs)
+    return marked.withColumn("text", cut("text", "_whole", "_parts", "_stretches")) \
         .select(docs.columns)
 
 

@@ -45,6 +45,8 @@ def test_removal_equals_brute_force(make_docs):
     for i, (n, removed, spans, kept) in enumerate(want):
         assert (rows[i]["n_bytes"], rows[i]["n_removed"], rows[i]["n_spans"]) == (n, removed, spans), i
         assert rows[i]["kept_sha256"] == hashlib.sha256(kept).hexdigest()
+    # Counting single windows, as for keys with very many runs, gives the same rows.
+    assert {r["doc_id"]: r for r in removal_digests(docs, wide_key=1).collect()} == rows
     cut = remove_repeats(docs)
     assert cut.columns == docs.columns
     got = {r["doc_id"]: r["text"] for r in cut.collect()}
