@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECTS = "array<struct<name:string>>"
-_STRINGS = "array<string>"
+_OBJECTS = "list array<struct<name:string>>"
+_STRINGS = "list array<string>"
 
 
-def _json_array(col: Column) -> Column:
-    # Only text that starts as a JSON list can give elements; a lone object or
-    # scalar is not a list.
-    return F.when(F.regexp_like(col, F.lit(r"^\s*\[")), col)
+def _json_list(col: Column, schema: str) -> Column:
+    # Only text that starts as a JSON list can give elements. Inside an object
+    # the parser also rejects whatever follows the list.
+    text = F.when(F.regexp_like(col, F.lit(r"^\s*\[")), F.concat(F.lit('{"list":'), col, F.lit("}")))
+    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["list"]
 
 
 def json_object_names(col: Column) -> Column:
@@ -20,13 +21,13 @@ def json_object_names(col: Column) -> Column:
 
     Null or unparsable text gives null, which explodes to no rows.
     """
-    parsed = F.from_json(_json_array(col), _OBJECTS, {"mode": "PERMISSIVE"})
+    parsed = _json_list(col, _OBJECTS)
     return F.transform(parsed, lambda o: o["name"])
 
 
 def json_strings(col: Column) -> Column:
     """``["a", "b"]`` to its strings; null or unparsable text gives null."""
-    return F.from_json(_json_array(col), _STRINGS, {"mode": "PERMISSIVE"})
+    return _json_list(col, _STRINGS)
 
 
 def slash_pieces(col: Column) -> Column:

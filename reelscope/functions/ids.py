@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import trim_white_space
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def digits_to_long(col: Column) -> Column:

@@ -50,10 +50,8 @@ def rating_split(ratings: DataFrame, seed: int = SEED, test_share: float = TEST_
 
 def global_mean_rmse(ratings: DataFrame) -> DataFrame:
     """RMSE of predicting the global mean: the population standard deviation."""
-    stats = ratings.agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"),
-                        F.avg(F.col("score") * F.col("score")).alias("_sq"))
-    var = F.greatest(F.col("_sq") - F.col("mean_score") * F.col("mean_score"), F.lit(0.0))
-    return stats.select("n", "mean_score", F.sqrt(var).alias("rmse"))
+    return ratings.agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"),
+                       F.stddev_pop("score").alias("rmse"))
 
 
 def item_rating_neighbors(ratings: DataFrame, k: int = 10) -> DataFrame:
@@ -150,7 +148,8 @@ def als(seed: int = SEED, rank: int = RANK, max_iter: int = MAX_ITER, reg: float
 
 
 def fit_als(indexed: DataFrame, seed: int = SEED) -> ALSModel:
-    return als(seed).fit(indexed)
+    blocks = max(10, indexed.count() // 1_000_000)
+    return als(seed).setNumBlocks(blocks).fit(indexed)
 
 
 def als_predictions(ratings: DataFrame, seed: int = SEED) -> DataFrame:

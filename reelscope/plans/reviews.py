@@ -263,7 +263,7 @@ def review_quality_report(summaries: DataFrame, bodies: DataFrame,
         .where(F.col("_key").isNotNull()).distinct().withColumn("_has", F.lit(True))
 
     def count_if(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+        return F.count_if(cond)
 
     s = (summaries.withColumn("_key", s_key).join(body_keys, "_key", "left")
          .agg(count_if(F.col("_key").isNull()).alias("bad_id"),
@@ -385,7 +385,8 @@ def upsert_reviews(spark: SparkSession, batch: DataFrame, location: str) -> str:
     versions = [v for v in fs.list_dirs(spark, location) if v.startswith("version=")
                 and fs.exists(spark, f"{location}/{v}/_SUCCESS")]
     current = (spark.read.parquet(f"{location}/{versions[-1]}") if versions else None)
-    nxt = int(versions[-1].split("=")[1]) + 1 if versions else 1
+    # A failed merge can leave an unmarked folder behind, whose number stays taken.
+    nxt = 1 + max((int(v.split("=")[1]) for v in fs.list_dirs(spark, location) if v.startswith("version=")), default=0)
     out = f"{location}/version={nxt:08d}"
     review_upsert(current, upsert_batch(batch)).write.mode("errorifexists").parquet(out)
     return out
