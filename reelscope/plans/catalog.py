@@ -22,6 +22,7 @@ from reelscope.functions.seasons import infer_season, with_normalized_title
 from reelscope.functions.timecols import to_date
 from reelscope.operators.relational import keep_extreme, top_k, union_distinct
 from reelscope.sources.tables import Tables
+from reelscope.sources.warehouse import publish
 
 SOURCES = ("catalog_stream", "catalog_portal", "catalog_video", "catalog_ratings")
 
@@ -256,8 +257,8 @@ def _clean(spark: SparkSession, tables_dir: str, run_date) -> CleanCatalogs:
 
 
 def merge_catalogs_job(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    """The merged catalogue of ``run_date`` (default: the newest crawl day)."""
-    return merge_catalogs(_clean(spark, tables_dir, run_date))
+    """The published catalogue of ``run_date`` (default: the newest crawl day)."""
+    return run_catalog_jobs(spark, tables_dir, run_date=run_date)[0]
 
 
 def catalog_merge_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,7 +268,7 @@ def catalog_merge_history_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def catalog_genres_job(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
-    return catalog_genres(_clean(spark, tables_dir, run_date))
+    return run_catalog_jobs(spark, tables_dir, run_date=run_date)[1]
 
 
 def catalog_titles_job(spark: SparkSession, tables_dir: str, run_date=None) -> DataFrame:
@@ -282,14 +283,14 @@ def genre_title_counts_job(spark: SparkSession, tables_dir: str, run_date=None)
     return genre_title_counts(_clean(spark, tables_dir, run_date))
 
 
-def run_catalog_jobs(spark: SparkSession, tables_dir: str, merged_path: str, genres_path: str,
-                     run_date=None) -> None:
-    """Replace the merged-catalogue and genre serving folders, cleaning the
-    four sources once and reusing them for both writes."""
+def run_catalog_jobs(spark: SparkSession, tables_dir: str, merged_path: str | None = None,
+                     genres_path: str | None = None, run_date=None) -> tuple[DataFrame, DataFrame]:
+    """Replace the merged-catalogue and genre serving folders and read them
+    back. The four sources are cleaned once and reused for both."""
     clean = _clean(spark, tables_dir, run_date).persist()
     try:
-        merge_catalogs(clean).write.mode("overwrite").parquet(merged_path)
-        catalog_genres(clean).write.mode("overwrite").parquet(genres_path)
+        return (publish(merge_catalogs(clean), merged_path, "merged_catalog"),
+                publish(catalog_genres(clean), genres_path, "catalog_genres"))
     finally:
         for df in (clean.stream, clean.portal, clean.video, clean.ratings):
             df.unpersist()

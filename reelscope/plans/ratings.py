@@ -17,6 +17,7 @@ from reelscope.operators.relational import top_k
 from reelscope.operators.similarity import dense_cosine_pairs, sparse_cosine_pairs, top_neighbours
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
+from reelscope.sources.warehouse import cluster_by_key, publish
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -277,8 +278,10 @@ def als_item_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return als_item_factors(_ratings(spark, tables_dir))
 
 
-def similar_by_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return similar_by_ratings(_ratings(spark, tables_dir))
+def similar_by_ratings_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Publish the pairs at ``path``, clustered by ``media_id``."""
+    pairs = similar_by_ratings(_ratings(spark, tables_dir))
+    return publish(cluster_by_key(pairs, "media_id"), path, "similar_by_ratings")
 
 
 def als_user_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

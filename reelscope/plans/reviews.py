@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,11 @@ from reelscope.functions.ids import decode_media_id, parse_decimal_id, suffix_ma
 from reelscope.functions.text import is_blank
 from reelscope.functions.timecols import (ctime_in_window, local_day, local_day_start_ms,
                                           local_midnight_ms, local_today, to_date)
+from reelscope.session import scratch_path
 from reelscope.sources import fs
 from reelscope.sources.tables import Tables
-from reelscope.sources.warehouse import create_partitioned_table, write_partition
+from reelscope.sources.warehouse import (create_partitioned_table, new_table, publish,
+                                         write_dynamic_partitions, write_partition)
 
 LOAD_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()),
@@ -232,16 +234,20 @@ def review_upsert(target: DataFrame | None, batch: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 # Validation
 
-def short_review_checks(reviews: DataFrame) -> DataFrame:
-    """One row per (short review, failed check) with the check as ``reason``."""
+def failed_checks() -> Column:
+    """The names of the checks that a short review fails, as an array."""
     media = decode_media_id(F.col("_id"), F.col("review_id"))
-    checks = F.array(
+    return F.array_compact(F.array(
         F.when(F.col("ctime").isNull(), F.lit("null_ctime")),
         F.when(is_blank(F.col("content")), F.lit("blank_content")),
         F.when(media.isNull(), F.lit("bad_media_id")),
         F.when(~suffix_matches(F.col("_id"), F.col("review_id")), F.lit("suffix_mismatch")),
-    )
-    return (reviews.select("_id", "review_id", F.explode(F.array_compact(checks)).alias("reason")))
+    ))
+
+
+def short_review_checks(reviews: DataFrame) -> DataFrame:
+    """One row per (short review, failed check) with the check as ``reason``."""
+    return reviews.select("_id", "review_id", F.explode(failed_checks()).alias("reason"))
 
 
 def quarantined_reviews(reviews: DataFrame) -> DataFrame:
@@ -250,7 +256,7 @@ def quarantined_reviews(reviews: DataFrame) -> DataFrame:
 
 def passing_short_reviews(reviews: DataFrame) -> DataFrame:
     """Short reviews that pass every check (the rows a gated load receives)."""
-    return reviews.join(short_review_checks(reviews).select("_id").distinct(), "_id", "left_anti")
+    return reviews.where(F.size(failed_checks()) == 0)
 
 
 def review_quality_report(summaries: DataFrame, bodies: DataFrame,
@@ -335,8 +341,6 @@ def run_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataF
     the first unfinished one; rerunning a finished day rewrites the same
     rows. Returns the days written by this call.
     """
-    from reelscope.sources.warehouse import write_dynamic_partitions
-
     first, last = to_date(first_run_date), to_date(last_run_date)
     done = set(fs.list_dirs(spark, f"{location}/_done"))
     todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
@@ -347,6 +351,10 @@ def run_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataF
         wanted = [d - dt.timedelta(days=1) for d in chunk]
         rows = (review_backfill(summaries, bodies, reviews, chunk[0], chunk[-1])
                 .where(F.col("day").isin(wanted)))
+        for folder in (f"{location}/kind={kind}/day={day}" for kind in ("long", "short") for day in wanted):
+            if fs.exists(spark, folder):
+                # An unfinished run left rows here that the input may no longer hold.
+                rows.drop("kind", "day").limit(0).write.mode("overwrite").parquet(folder)
         write_dynamic_partitions(rows, location, ["kind", "day"])
         for day in wanted:
             fs.write_text(spark, f"{location}/_done/day={day}/_SUCCESS", "")
@@ -357,8 +365,7 @@ def run_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataF
 def publish_review_partition(spark: SparkSession, reviews: DataFrame, day, path: str) -> DataFrame:
     """Replace the serving folder at ``path`` with local day ``day`` of short
     reviews (never appended) and return what reading it back gives."""
-    export_review_partition(reviews, day).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(export_review_partition(reviews, day), path)
 
 
 def load_gated_short_reviews(spark: SparkSession, reviews: DataFrame, table: str, location: str,
@@ -404,20 +411,28 @@ def read_upserted(spark: SparkSession, location: str) -> DataFrame:
 # Entry points over a folder of tables
 
 def ingest_long_reviews_job(spark: SparkSession, tables_dir: str, run_date=None,
-                            since_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
-    """Rows of the daily long-review load. Without ``run_date`` it replays the
-    last complete local day of the summaries (run date = their newest day)."""
+                            since_ms: int | None = None, until_ms: int | None = None,
+                            table: str | None = None, location: str | None = None) -> DataFrame:
+    """Load one day of long reviews into ``table`` at ``location`` (a new table
+    by default) and return that day's partition. Without ``run_date`` it
+    replays the last complete local day of the summaries (run date = their
+    newest day)."""
     t = Tables(spark, tables_dir)
     d = to_date(run_date) if run_date else replay_run_date(t.review_summaries)
-    return long_review_load(t.review_summaries, t.review_bodies, d, since_ms, until_ms)
+    new_name, new_folder = new_table(spark, "long_reviews")
+    return load_long_reviews(spark, t.review_summaries, t.review_bodies, table or new_name,
+                             location or new_folder, d, since_ms, until_ms)
 
 
 def ingest_short_reviews_job(spark: SparkSession, tables_dir: str, run_date=None,
-                             since_ms: int | None = None, until_ms: int | None = None) -> DataFrame:
-    """Rows of the daily short-review load; replays the last complete day by default."""
+                             since_ms: int | None = None, until_ms: int | None = None,
+                             table: str | None = None, location: str | None = None) -> DataFrame:
+    """As ``ingest_long_reviews_job``, for short reviews."""
     t = Tables(spark, tables_dir)
     d = to_date(run_date) if run_date else replay_run_date(t.short_reviews)
-    return short_review_load(t.short_reviews, d, since_ms, until_ms)
+    new_name, new_folder = new_table(spark, "short_reviews")
+    return load_short_reviews(spark, t.short_reviews, table or new_name, location or new_folder,
+                              d, since_ms, until_ms)
 
 
 def new_long_review_ids_job(spark: SparkSession, tables_dir: str, since_ms: int | None = None,
@@ -448,29 +463,41 @@ def review_partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def review_backfill_job(spark: SparkSession, tables_dir: str, first_run_date=None,
-                        last_run_date=None) -> DataFrame:
-    """Backfill rows; by default the run dates cover every local day present."""
+                        last_run_date=None, location: str | None = None,
+                        days_per_job: int = 366) -> DataFrame:
+    """Fill the day partitions at ``location`` (a new folder by default) and read
+    them back. By default the run dates cover every local day present."""
     t = Tables(spark, tables_dir)
     if first_run_date is None or last_run_date is None:
         both = t.short_reviews.select("ctime").unionByName(t.review_summaries.select("ctime"))
         row = both.agg(F.min("ctime").alias("lo"), F.max("ctime").alias("hi")).first()
+        if row["lo"] is None:
+            return review_backfill(t.review_summaries, t.review_bodies, t.short_reviews, local_today(), local_today())
         base = dt.date(1970, 1, 1)
         first_run_date = first_run_date or base + dt.timedelta(days=(row["lo"] + 28800) // 86400 + 1)
         last_run_date = last_run_date or base + dt.timedelta(days=(row["hi"] + 28800) // 86400 + 1)
-    return review_backfill(t.review_summaries, t.review_bodies, t.short_reviews,
-                           first_run_date, last_run_date)
-
-
-def export_review_partition_job(spark: SparkSession, tables_dir: str, day=None) -> DataFrame:
-    """One local day of short reviews; the last complete day by default."""
+    location = location or scratch_path(spark, "review_backfill")
+    run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews, location,
+                        first_run_date, last_run_date, days_per_job)
+    schema = T.StructType([T.StructField("kind", T.StringType()), *LOAD_SCHEMA])
+    days = F.col("day").between(to_date(first_run_date) - dt.timedelta(days=1),
+                                to_date(last_run_date) - dt.timedelta(days=1))
+    return spark.read.schema(schema).parquet(location).select(*schema.names).where(days)
+
+
+def export_review_partition_job(spark: SparkSession, tables_dir: str, day=None,
+                                path: str | None = None) -> DataFrame:
+    """Publish one local day of short reviews; the last complete day by default."""
     t = Tables(spark, tables_dir)
     d = to_date(day) if day else replay_run_date(t.short_reviews) - dt.timedelta(days=1)
-    return export_review_partition(t.short_reviews, d)
+    return publish(export_review_partition(t.short_reviews, d), path, "review_partition")
 
 
-def review_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole short-review table merged as one batch into an empty target."""
-    return review_upsert(None, upsert_batch(Tables(spark, tables_dir).short_reviews))
+def review_upsert_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Merge all short reviews as one batch into the versioned table at
+    ``location`` (a new one by default) and read the table back."""
+    location = location or scratch_path(spark, "reviews_by_id")
+    return spark.read.parquet(upsert_reviews(spark, Tables(spark, tables_dir).short_reviews, location))
 
 
 def review_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,8 +505,13 @@ def review_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return review_quality_report(t.review_summaries, t.review_bodies, t.short_reviews)
 
 
-def quarantined_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantined_reviews(Tables(spark, tables_dir).short_reviews)
+def quarantined_reviews_job(spark: SparkSession, tables_dir: str, path: str | None = None,
+                            loaded_path: str | None = None) -> DataFrame:
+    """Load the short reviews that pass every check, by day, into ``loaded_path``
+    and publish the failed checks of the others at ``path``."""
+    reviews = Tables(spark, tables_dir).short_reviews
+    publish(short_rows_by_day(passing_short_reviews(reviews)), loaded_path, "checked_reviews", ("day",))
+    return publish(quarantined_reviews(reviews), path, "quarantined_reviews")
 
 
 def late_short_reviews_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,8 +18,10 @@ from reelscope.functions.timecols import local_day
 from reelscope.operators.relational import top_k_per_group
 from reelscope.operators.segment import Vocabulary, build_vocabulary, explode_tokens
 from reelscope.operators.similarity import sparse_cosine_pairs, top_neighbours
+from reelscope.plans.reviews import short_rows_by_day
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
+from reelscope.sources.warehouse import publish
 
 TOP_WORDS = 10
 
@@ -120,16 +122,28 @@ def _vocab(t: Tables) -> Vocabulary:
     return build_vocabulary(t.word_lexicon, t.stop_words)
 
 
-def word_cloud_short_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_cloud_short_job(spark: SparkSession, tables_dir: str, table: str | None = None,
+                         path: str | None = None) -> DataFrame:
+    """Publish the word cloud of the loaded short reviews at ``path``.
+
+    ``table`` names the table that the daily loads fill. Without it, all days
+    of short reviews are loaded into a new folder first; reviews without a
+    creation time belong to no day and are left out, as in the daily loads.
+    """
     t = Tables(spark, tables_dir)
-    counts = word_counts(spark, short_review_text(t.short_reviews), _vocab(t), ["media_id"])
-    return top_words(counts, ["media_id"]).select("media_id", "word", "word_num")
+    loaded = spark.table(table) if table else publish(
+        short_rows_by_day(t.short_reviews), None, "loaded_short_reviews", ("day",))
+    return publish(word_cloud_from_loads(spark, loaded, _vocab(t)), path, "word_cloud_short")
 
 
-def word_cloud_long_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_cloud_long_job(spark: SparkSession, tables_dir: str, table: str | None = None,
+                        path: str | None = None) -> DataFrame:
+    """As ``word_cloud_short_job``, for long reviews. Without ``table`` every
+    review body counts as loaded."""
     t = Tables(spark, tables_dir)
-    counts = word_counts(spark, long_review_text(t.review_bodies), _vocab(t), ["media_id"])
-    return top_words(counts, ["media_id"]).select("media_id", "word", "word_num")
+    loaded = spark.table(table) if table else publish(
+        long_review_text(t.review_bodies).withColumnRenamed("text", "comment_detail"), None, "loaded_long_reviews")
+    return publish(word_cloud_from_loads(spark, loaded, _vocab(t)), path, "word_cloud_long")
 
 
 def media_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,9 +205,3 @@ def word_cloud_from_loads(spark: SparkSession, loaded: DataFrame, vocab: Vocabul
              .where(F.col("media_id").isNotNull() & F.col("text").isNotNull()))
     return top_words(word_counts(spark, texts, vocab, ["media_id"]), ["media_id"], k) \
         .select("media_id", "word", "word_num")
-
-
-def publish_word_cloud(spark: SparkSession, tables_dir: str, path: str, kind: str = "short") -> None:
-    """Replace the word-cloud serving folder for ``kind`` ('short' or 'long')."""
-    job = word_cloud_short_job if kind == "short" else word_cloud_long_job
-    job(spark, tables_dir).write.mode("overwrite").parquet(path)

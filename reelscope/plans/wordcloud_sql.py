@@ -77,7 +77,9 @@ def _top(counts: str, keys: str, cols: str) -> str:
   FROM {counts}) WHERE rn <= 10"""
 
 
-WORD_CLOUD_SHORT_SQL = (f"WITH {_token_ctes(_texts_short(), 'media_id')} " +
+_LOADED_SHORT = f"(SELECT * FROM {_texts_short()} WHERE ctime IS NOT NULL)"
+
+WORD_CLOUD_SHORT_SQL = (f"WITH {_token_ctes(_LOADED_SHORT, 'media_id')} " +
                         _top(_counts(None, "media_id"), "media_id", "media_id, word, word_num"))
 WORD_CLOUD_LONG_SQL = (f"WITH {_token_ctes(_texts_long(), 'media_id')} " +
                        _top(_counts(None, "media_id"), "media_id", "media_id, word, word_num"))

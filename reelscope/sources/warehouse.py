@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelscope.session import scratch_path
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -75,8 +77,12 @@ def write_partition(spark: SparkSession, df: DataFrame, table: str,
 
 def write_dynamic_partitions(df: DataFrame, path: str, partition_cols: list[str],
                              fmt: str = "parquet") -> None:
-    """Replace the partitions present in ``df`` and keep all others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions present in ``df`` and keep all others.
+
+    Rows are first gathered by partition; adaptive execution splits large
+    partitions over several writers and joins small ones.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).format(fmt).save(path))
 
 
@@ -85,6 +91,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish(df: DataFrame, path: str | None = None, name: str = "published",
+            partition_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the Parquet folder at ``path`` with ``df`` and read it back.
+
+    Without ``path`` the rows go to a new folder ``name-...`` of the work root.
+    """
+    spark = df.sparkSession
+    path = path or scratch_path(spark, name)
+    rows = df.hint("rebalance", *partition_cols) if partition_cols else df
+    rows.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def new_table(spark: SparkSession, name: str) -> tuple[str, str]:
+    """An unused table name that starts with ``name``, and a new folder for its rows."""
+    path = scratch_path(spark, name)
+    return path.rsplit("/", 1)[1].replace("-", "_"), path
+
+
 def insert_overwrite(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace a catalog table's rows with ``df`` (columns matched by position)."""
     df.write.insertInto(table, overwrite=True)

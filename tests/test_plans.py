@@ -2,7 +2,9 @@
 
 import os
 
+from reelscope.operators.segment import build_vocabulary
 from reelscope.plans import catalog, reviews, tags, wordcloud
+from reelscope.sources.tables import Tables
 from tests.conftest import data_root
 
 
@@ -15,26 +17,28 @@ def folder():
 
 
 def test_daily_window_is_pushed_to_the_scan(spark):
-    p = plan(reviews.ingest_short_reviews_job(spark, folder(), "2026-06-20"))
+    p = plan(reviews.short_review_load(Tables(spark, folder()).short_reviews, "2026-06-20"))
     assert "PushedFilters: [IsNotNull(ctime), GreaterThanOrEqual(ctime," in p
     p = plan(catalog.stream_catalog_survivors_job(spark, folder(), "2026-06-28"))
     assert "EqualTo(create_date,2026-06-28)" in p
 
 
 def test_projection_is_pruned(spark):
-    p = plan(reviews.ingest_short_reviews_job(spark, folder(), "2026-06-20"))
+    p = plan(reviews.short_review_load(Tables(spark, folder()).short_reviews, "2026-06-20"))
     assert "fetched_at" not in p.split("ReadSchema")[1].split("\n")[0]
 
 
 def test_pair_jobs_have_no_cartesian_product(spark):
-    for df in (tags.similar_by_vocabulary_tfidf_job(spark, folder()),
+    for df in (tags.similar_items(Tables(spark, folder()).item_tags),
                tags.top_similar_items_job(spark, folder())):
         p = plan(df)
         assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
 
 
 def test_segmentation_runs_in_arrow_batches(spark):
-    p = plan(wordcloud.word_cloud_short_job(spark, folder()))
+    t = Tables(spark, folder())
+    loaded = reviews.short_rows_by_day(t.short_reviews)
+    p = plan(wordcloud.word_cloud_from_loads(spark, loaded, build_vocabulary(t.word_lexicon, t.stop_words)))
     assert "ArrowEvalPython" in p and "BatchEvalPython" not in p
     assert "WindowGroupLimit" in p
 

@@ -6,9 +6,10 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from reelscope.plans import reviews, tags
+from reelscope.plans import catalog, reviews, tags, wordcloud
 from reelscope.sources.tables import Tables
 from reelscope.streaming import reviews as streaming
 from tests.conftest import data_root
@@ -133,7 +134,6 @@ def test_gated_load_splits_failures_from_loaded_rows(spark, tmp_path):
 
 def test_word_cloud_from_loaded_table_equals_direct(spark, tmp_path):
     from reelscope.operators.segment import build_vocabulary
-    from reelscope.plans import wordcloud
     t = _tables(spark)
     loc = str(tmp_path / "days")
     reviews.run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews, loc,
@@ -160,3 +160,44 @@ def test_streaming_load_with_bounded_dedupe_state(spark, tmp_path):
     got = spark.read.parquet(out).select("review_id", "media_id", "comment_detail", "day")
     full = spark.read.parquet(os.path.join(data_root(), "sf0.001", "short_reviews.parquet"))
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(streaming.review_load_rows(full)))
+
+
+def test_backfill_empties_a_day_that_an_unfinished_run_left(spark, tmp_path):
+    t = _tables(spark)
+    loc, day = str(tmp_path / "left"), dt.date(2026, 6, 12)
+    rows = reviews.review_backfill(t.review_summaries, t.review_bodies, t.short_reviews, day, day)
+    assert rows.where("kind = 'short'").count() > 0
+    rows.write.partitionBy("kind", "day").parquet(loc)
+    reviews.run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews.limit(0), loc, day, day)
+    left = spark.read.parquet(loc)
+    assert left.where("kind = 'short'").count() == 0
+    assert left.where("kind = 'long'").count() == rows.where("kind = 'long'").count()
+
+
+@pytest.mark.parametrize("job, where", [
+    (reviews.ingest_long_reviews_job, {"table": "rerun_long", "location": "a"}),
+    (reviews.ingest_short_reviews_job, {"table": "rerun_short", "location": "a"}),
+    (reviews.review_backfill_job, {"location": "a"}),
+    (reviews.export_review_partition_job, {"path": "a"}),
+    (reviews.review_upsert_job, {"location": "a"}),
+    (reviews.quarantined_reviews_job, {"path": "a", "loaded_path": "b"}),
+    (wordcloud.word_cloud_short_job, {"path": "a"}),
+    (wordcloud.word_cloud_long_job, {"path": "a"}),
+    (tags.similar_by_hashed_tfidf_job, {"path": "a"}),
+    (tags.similar_by_vocabulary_tfidf_job, {"path": "a"}),
+    (tags.similar_by_hashed_tfidf_files_job, {"path": "a", "table": "rerun_pairs"}),
+])
+def test_publishing_twice_leaves_the_same_rows(spark, tmp_path, job, where):
+    folder = os.path.join(data_root(), "sf0.001")
+    where = {k: v if k == "table" else str(tmp_path / v) for k, v in where.items()}
+    first = sorted(rows_of_spark(job(spark, folder, **where)), key=repr)
+    assert first
+    assert sorted(rows_of_spark(job(spark, folder, **where)), key=repr) == first
+
+
+def test_catalog_jobs_replace_both_folders(spark, tmp_path):
+    folder = os.path.join(data_root(), "sf0.001")
+    paths = str(tmp_path / "merged"), str(tmp_path / "genres")
+    first = [sorted(rows_of_spark(df), key=repr) for df in catalog.run_catalog_jobs(spark, folder, *paths)]
+    again = [sorted(rows_of_spark(df), key=repr) for df in catalog.run_catalog_jobs(spark, folder, *paths)]
+    assert first == again and all(first)
