@@ -53,6 +53,8 @@ def pairs_in_groups(rows: DataFrame, group_col: str, id_col: str, values: list[s
     sizes = rows.groupBy(group_col).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
     blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(hot_rows))).cast("int")
     fan = (rows.join(sizes, group_col)
+           # The join gathers a group's rows; spread them before they are copied.
+           .repartition(group_col, id_col)
            .withColumn("_s", blocks)
            .withColumn("_k", F.pmod(F.xxhash64(id_col), F.col("_s")).cast("int"))
            .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)))
