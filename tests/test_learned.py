@@ -167,3 +167,9 @@ def test_length_quantiles_rank_error(spark):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = np.nonzero(lens == v)[0] + 1
             assert len(ranks) and np.min(np.abs(ranks - q * len(lens))) <= 0.01 * len(lens) + 1
+
+
+def test_items_without_tags_have_no_similar_items(spark):
+    rows = [(1, None), (2, None), (3, ""), (4, ",,"), (5, "magic,school"), (6, "magic,school")]
+    pairs = tags.similar_by_embedding(spark.createDataFrame(rows, "id long, metadata string"))
+    assert {(r.season_id, r.compare_season_id) for r in pairs.collect()} == {(5, 6), (6, 5)}
