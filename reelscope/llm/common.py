@@ -17,6 +17,12 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def row_id() -> Column:
+    """``doc_id``, or for a row without one a number above 2^62 made from its text."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return F.coalesce(F.col("doc_id").cast("long"), made)
+
+
 def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     """CRC-32 of the id's decimal text modulo ``divisor``: the fold of a row."""
     return F.crc32(F.col(column).cast("string")) % divisor

@@ -49,7 +49,7 @@ def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFr
             for term in np.flatnonzero(terms):
                 at, weights = postings[term]
                 scores[at] += terms[term] * weights
-            best = best_rows(scores, k + 1)
+            best = best_rows(scores, k + np.count_nonzero(ids == query))
             best = best[ids[best] != query]
             out.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": scores[best]}))
     return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
@@ -60,8 +60,10 @@ def search(queries: DataFrame, rows: DataFrame, k: int = TOP) -> DataFrame:
 
     Both inputs hold ``vec_id`` and integer ``terms``. Every block of queries
     meets every block of rows in a group of its own, so a task never holds
-    more than two blocks. Ties go to the smaller id.
+    more than two blocks. Ties go to the smaller id. A repeated query row is
+    searched once; a repeated candidate counts as often as it occurs.
     """
+    queries = queries.dropDuplicates(["vec_id"])
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
     row_blocks = max(1, -(-rows.count() // BLOCK_ROWS))
 
@@ -79,8 +81,8 @@ def search(queries: DataFrame, rows: DataFrame, k: int = TOP) -> DataFrame:
 
 
 def integer_terms(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id`` and components as ``floor(scale * x)``; vectors that are null or not finite are left out."""
-    return vectors.where(is_finite("embedding")).select("vec_id", F.transform(
+    """``vec_id`` and components as ``floor(scale * x)``; rows without an id or a finite vector are left out."""
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding")).select("vec_id", F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * scale)).alias("terms"))
 
 

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.common import documents, map_rows
+from reelscope.llm.common import documents, map_rows, row_id
 from reelscope.operators.graph import connected_components
 from reelscope.session import materialize
 
@@ -144,12 +144,15 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     The class is the smallest id reached by links between similar texts, and
     its document is the one kept. Null texts and texts without a word are in
-    a class of their own.
+    a class of their own. A row without an id gets one from ``row_id``; rows
+    that share an id count as one document.
 
     Exact copies are compared once. Texts connected by shared sketches form a
     neighbourhood; a large one is split into blocks, and every pair of blocks
     is compared in a group of its own.
     """
+    texts = docs.select(row_id().alias("doc_id"), "text")
+
     def start():
         hashes = WordHashes()
 
@@ -158,7 +161,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
             return [(doc_id, xxhash.xxh128_digest(text), len(text), sketches(x).tolist())] if len(x) else []
         return sketch
 
-    sketched = materialize(map_rows(docs.select("doc_id", "text"),
+    sketched = materialize(map_rows(texts,
                                     "doc_id long, copy binary, size long, keys array<long>", start))
     first = sketched.groupBy("copy").agg(F.min("doc_id").alias("id"))
     copies = materialize(sketched.select("doc_id", "copy").join(first, "copy").select("doc_id", "id"))
@@ -189,19 +192,20 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                 links += link_blocks(a, b, hashes, least)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    links = placed.join(docs.select("doc_id", "text"), "doc_id") \
+    links = placed.join(texts, "doc_id") \
         .withColumn("task", F.pmod(F.xxhash64("g", "g1", "g2"), F.lit(tasks))) \
         .groupBy("task").applyInPandas(link, "a long, b long")
     classes = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
-    found = copies.join(classes, "id", "left").select("doc_id", F.coalesce("component", "id").alias("class_id"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    found = copies.join(classes, "id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("class_id"))
+    return texts.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
 def one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stand for their class, with all their columns."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs`` that stand for their class, with all their columns; of a repeated row one stays."""
+    copies = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
+    return docs.join(copies, row_id() == copies["_copy"], "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

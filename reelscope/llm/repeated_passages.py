@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.common import documents, map_rows
+from reelscope.llm.common import documents, map_rows, row_id
 from reelscope.session import materialize
 
 WINDOW = 200
@@ -96,8 +96,12 @@ def _match_runs(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy()[piece[first]], "first": at[first], "last": at[last]})
 
 
-def repeated_windows(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
-    """Per document the repeated windows outside of it or in it.
+def identified(docs: DataFrame) -> DataFrame:
+    return docs.select(row_id().alias("doc_id"), "text")
+
+
+def repeated_windows(texts: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
+    """Per document of ``doc_id`` and ``text`` the repeated windows outside of it or in it.
 
     ``doc_id``, ``whole`` (numbers of repeated runs), ``parts`` (hashes of
     windows) and ``stretches`` (first and last start of a row of windows).
@@ -110,7 +114,6 @@ def repeated_windows(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
                                                               digests.view(np.int64).tolist()))]
         return work
 
-    texts = docs.select("doc_id", "text")
     each = map_rows(texts, "doc_id long, run int, key long, digest long", list_runs)
     common = each.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("key")
     found = materialize(each.join(common, "key").withColumn("place", F.xxhash64("doc_id", "run")))
@@ -177,17 +180,12 @@ def covered_bytes(data: bytes, whole: list[int] | None, parts: list[int] | None,
     return np.cumsum(cover[:-1]) > 0
 
 
-def _with_repeats(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
-    found = repeated_windows(docs, wide_key).select(
-        F.col("doc_id").alias("_id"), F.col("whole").alias("_whole"), F.col("parts").alias("_parts"),
-        F.col("stretches").alias("_stretches"))
-    return docs.join(found, docs["doc_id"] == found["_id"], "left").drop("_id")
-
-
 def removal_digests(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row.
 
-    A null text counts as empty. Texts shorter than a window lose nothing.
+    A null text counts as empty. Texts shorter than a window lose nothing. A
+    row without an id gets one from ``row_id``; rows that share an id must be
+    equal, and lose what they have in common.
     """
     def start():
         def work(doc_id, text, whole, parts, stretches):
@@ -198,7 +196,8 @@ def removal_digests(docs: DataFrame, wide_key: int = WIDE_KEY) -> DataFrame:
             return [(doc_id, len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest())]
         return work
 
-    return map_rows(_with_repeats(docs.select("doc_id", "text"), wide_key), "doc_id long, n_bytes long, n_removed long, "
+    texts = identified(docs)
+    return map_rows(texts.join(repeated_windows(texts, wide_key), "doc_id", "left"), "doc_id long, n_bytes long, n_removed long, "
                     "n_spans long, kept_sha256 string", start)
 
 
@@ -218,9 +217,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    marked = _with_repeats(docs)
-    return marked.withColumn("text", cut("text", "_whole", "_parts", "_stretches")) \
-        .select(docs.columns)
+    # The row travels as one value, so that its columns can have any name.
+    marked = docs.select(row_id().alias("doc_id"), F.struct("*").alias("row")) \
+        .join(repeated_windows(identified(docs)), "doc_id", "left")
+    text = cut(F.col("row.text"), "whole", "parts", "stretches")
+    return marked.select([(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def passage_removal(spark: SparkSession, tables: str) -> DataFrame:

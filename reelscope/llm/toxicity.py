@@ -13,8 +13,10 @@ import math
 import re
 import sys
 import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,34 +113,39 @@ def train(labelled: DataFrame, weights: dict[int, float] | None = None) -> tuple
     return float(theta[-1]), dict(zip(kept.tolist(), theta[:-1].tolist()))
 
 
+def text_rater(model: tuple[float, dict[int, float]]) -> Callable[[str | None], tuple]:
+    """A function that gives a text's score and the start, end and score of its worst sentence."""
+    bias, by_bucket = model
+    known: dict[str, list[int]] = {}
+
+    def rate(text):
+        logits, spans = [], []
+        for m in SENTENCE.finditer(text or ""):
+            words = set(WORD.findall(m[0].lower()))
+            if words:
+                for w in words.difference(known):
+                    known[w] = [b for b in word_buckets(w) if b in by_bucket]
+                hits = {b for w in words for b in known[w]}
+                logits.append(bias + sum(by_bucket[b] for b in hits))
+                spans.append(m.span())
+        if len(known) > _CACHED_WORDS:
+            known.clear()
+        if not logits:
+            return 0.0, None, None, None
+        worst = max(range(len(logits)), key=logits.__getitem__)
+        return noisy_or(np.array(logits)), *spans[worst], noisy_or(np.array(logits[worst:worst + 1]))
+    return rate
+
+
 def score(docs: DataFrame, model: tuple[float, dict[int, float]]) -> DataFrame:
     """``doc_id, score, worst_start, worst_end, worst_score`` for every row.
 
     The last three locate the sentence with the highest score, in code
     points. A text without words scores 0 and has no worst sentence.
     """
-    bias, by_bucket = model
-
     def start():
-        known: dict[str, list[int]] = {}
-
-        def rate(doc_id, text):
-            logits, spans = [], []
-            for m in SENTENCE.finditer(text or ""):
-                words = set(WORD.findall(m[0].lower()))
-                if words:
-                    for w in words.difference(known):
-                        known[w] = [b for b in word_buckets(w) if b in by_bucket]
-                    hits = {b for w in words for b in known[w]}
-                    logits.append(bias + sum(by_bucket[b] for b in hits))
-                    spans.append(m.span())
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            if not logits:
-                return [(doc_id, 0.0, None, None, None)]
-            worst = max(range(len(logits)), key=logits.__getitem__)
-            return [(doc_id, noisy_or(np.array(logits)), *spans[worst], noisy_or(np.array(logits[worst:worst + 1])))]
-        return rate
+        rate = text_rater(model)
+        return lambda doc_id, text: [(doc_id, *rate(text))]
 
     return map_rows(docs.select("doc_id", "text"), "doc_id long, score double, worst_start int, worst_end int, "
                     "worst_score double", start)
@@ -163,9 +170,17 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: tuple[float, dict[int, float]]) -> DataFrame:
-    """The rows of ``docs`` that score below the threshold, with all their columns."""
-    bad = score(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that score below the threshold, with all their columns.
+
+    Each row is judged by its own text, so ids may be null or repeated.
+    """
+    @F.pandas_udf("double")
+    def rated(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        rate = text_rater(model)
+        for texts in batches:
+            yield pd.Series([rate(text)[0] for text in texts], dtype="float64")
+
+    return docs.where(rated("text") < THRESHOLD)
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

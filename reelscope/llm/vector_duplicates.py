@@ -91,11 +91,11 @@ def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
 
     Equal vectors are compared once and counted as often as they occur. A
     large bucket is split into blocks, and each pair of blocks is compared on
-    its own. Vectors that are null, empty, zero or not finite link with
-    nothing and are kept.
+    its own. Vectors that are null, empty, zero or not finite, or have no id,
+    link with nothing and are kept. A repeated row counts as another vector.
     """
     length = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + F.abs(x.cast("double")))
-    valid = vectors.where(is_finite("embedding")).where(length > 0).select("vec_id", "embedding")
+    valid = vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding")).where(length > 0).select("vec_id", "embedding")
     distinct = valid.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
 
     def start():
@@ -133,11 +133,12 @@ def link_vectors(vectors: DataFrame, least: float = COSINE) -> DataFrame:
     classes = distinct.join(counted, "id", "left").join(groups.withColumnRenamed("vertex", "id"), "id", "left") \
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
-    linked = valid.join(classes, "embedding").select("vec_id", "n_links", "component_id")
+    linked = valid.join(classes, "embedding").groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
     return vectors.select("vec_id").join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+        F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
 def duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
