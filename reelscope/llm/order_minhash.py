@@ -117,25 +117,32 @@ def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: flo
     ids, keys = rows["doc_id"].tolist(), np.stack(rows["keys"].tolist())
     texts = [shingles(t, hashes) for t in rows["text"]]
     sizes = np.array([len(t) for t in texts])
-    parent = list(range(len(ids)))
-
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
+    starts = np.cumsum(sizes) - sizes
+    numbers = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    own = np.zeros(len(numbers), dtype=np.int32)
+    label = np.arange(len(ids))
     links = []
     for i in range(len(ids) if same else len(a)):
         first = i + 1 if same else len(a)
         common = (keys[first:] == keys[i]).sum(axis=1)
         # Two long texts at the threshold share ten sketches on average, very short ones as few as five.
-        hit = np.flatnonzero(common >= np.where(np.minimum(sizes[first:], sizes[i]) < _SHORT, 1, 2))
-        for j in (first + hit[np.argsort(-common[hit], kind="stable")]).tolist():
-            x, y = root(i), root(j)
-            if x != y and aligned_similarity(texts[i], texts[j], least) >= least:
-                parent[max(x, y)] = min(x, y)
+        hit = np.flatnonzero((common >= np.where(np.minimum(sizes[first:], sizes[i]) < _SHORT, 1, 2))
+                             & (label[first:] != label[i]))
+        if not len(hit):
+            continue
+        # Texts that share too few shingles in any order need no alignment.
+        mine = numbers[starts[i]:starts[i] + sizes[i]]
+        own[mine] = 1
+        shared = np.add.reduceat(own[numbers[starts[first]:]], starts[first:] - starts[first])[hit]
+        own[mine] = 0
+        enough = shared >= least * (sizes[i] + sizes[first + hit] - shared)
+        hit = first + hit[enough][np.argsort(-common[hit[enough]], kind="stable")]
+        while len(hit):
+            j, hit = hit[0], hit[1:]
+            if aligned_similarity(texts[i], texts[j], least) >= least:
                 links.append((ids[i], ids[j]))
+                label[label == label[j]] = label[i]
+                hit = hit[label[hit] != label[i]]
     return links
 
 
