@@ -20,7 +20,8 @@ def dense_index(values: DataFrame, col: str, out: str = "idx",
     """``(col, out)`` for the distinct non-null values of ``col``.
 
     Without ``buckets`` their number follows an approximate distinct count
-    (one scalar), about a million values per bucket and at least 256.
+    (one scalar), about a million values per bucket and at least 256. More
+    than 2^31 distinct values raise an error.
     """
     if buckets is None:
         n = values.select(F.approx_count_distinct(col)).first()[0] or 0
@@ -33,4 +34,5 @@ def dense_index(values: DataFrame, col: str, out: str = "idx",
         "_o", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)))
     offsets = F.broadcast(offsets.select("_b", F.coalesce("_o", F.lit(0)).alias("_o")))
     idx = (F.col("_o") + F.col("_r") - 1)
-    return local.join(offsets, "_b").select(col, F.when(idx < 2**31, idx.cast("int")).alias(out))
+    return local.join(offsets, "_b").select(col, F.when(idx < 2**31, idx.cast("int")).otherwise(
+        F.raise_error(F.lit(f"{col} has more than 2^31 distinct values"))).alias(out))

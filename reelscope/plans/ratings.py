@@ -108,28 +108,15 @@ def user_review_sessions(scores: DataFrame, gap: int = SESSION_GAP_SECONDS,
         F.sum("n").alias("reviews")).drop("_g")
 
 
-def approx_distinct_raters(scores: DataFrame, rsd: float = 0.01,
-                           exact_below: int = 5_000) -> DataFrame:
-    """Distinct raters per item: a HyperLogLog++ sketch, exact for small items.
-
-    The sketches merge map-side, so a hot item never gathers its raters on
-    one task. Spark's sketch has no sparse mode, so register collisions can
-    miscount a handful of raters by one; items whose estimate is below
-    ``exact_below`` are therefore counted exactly with a two-phase distinct
-    (keyed by item and user, then by item), which only touches their rows.
-    Above it the sketch's 1% standard error keeps every estimate within 5%.
+def approx_distinct_raters(scores: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Distinct raters per item, estimated by a sketch for every item.
+
+    Sketches merge before the shuffle, so a hot item never gathers its raters
+    on one task. Small items take the sketch's sparse form, which is almost
+    exact; with 2^14 registers the standard error of large ones is below 1%.
     """
-    rated = scores.where(F.col("media_id").isNotNull())
-    est = rated.groupBy("media_id").agg(
-        F.approx_count_distinct("mid", rsd).cast("double").alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select("media_id")
-    exact = (rated.join(small, "media_id", "left_semi").where(F.col("mid").isNotNull())
-             .select("media_id", "mid").distinct()
-             .groupBy("media_id").agg(F.count("*").cast("double").alias("exact")))
-    return (est.join(exact, "media_id", "left")
-            .select("media_id", F.when(F.col("estimate") < exact_below,
-                                       F.coalesce("exact", F.lit(0.0)))
-                    .otherwise(F.col("estimate")).alias("raters")))
+    return scores.where(F.col("media_id").isNotNull()).groupBy("media_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("mid", F.lit(log_registers))).cast("double").alias("raters"))
 
 
 # --------------------------------------------------------------------------

@@ -42,32 +42,26 @@ def read_short_review_stream(spark: SparkSession, path: str,
     return reader.parquet(path)
 
 
-def unique_reviews(stream: DataFrame, horizon: str | None = None) -> DataFrame:
+def unique_reviews(stream: DataFrame) -> DataFrame:
     """Each ``_id`` once, whatever the delivery order or repetition.
 
-    Without ``horizon`` the dedupe state keeps every id seen (exact for any
-    delivery order; the state is partitioned by id across the cluster). With
-    a horizon such as ``"30 days"`` ids are remembered only that long in
-    crawl time (``fetched_at``), which bounds the state; a copy redelivered
-    after that horizon would count again.
+    The state keeps every id seen, partitioned by id across the cluster, so
+    that a late review still counts and a late copy never does.
     """
-    if horizon is None:
-        return stream.dropDuplicates(["_id"])
-    return stream.withWatermark("fetched_at", horizon).dropDuplicatesWithinWatermark(["_id"])
+    return stream.dropDuplicates(["_id"])
 
 
-def review_load_rows(stream: DataFrame, horizon: str | None = None,
-                     keep: list[str] = ()) -> DataFrame:
+def review_load_rows(stream: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Load rows of the stream: one per distinct ``_id`` with a creation
     time, labelled with its own local day (late rows land in their day)."""
-    rows = unique_reviews(stream, horizon).where(F.col("ctime").isNotNull())
+    rows = unique_reviews(stream).where(F.col("ctime").isNotNull())
     return rows.select(*keep, "review_id", decode_media_id(F.col("_id"), F.col("review_id")).alias("media_id"),
                        F.col("content").alias("comment_detail"),
                        local_day(F.col("ctime")).alias("day"))
 
 
 def start_review_load(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-                      horizon: str | None = None, files_per_day: int = 4):
+                      files_per_day: int = 4):
     """Append the load rows to ``output`` partitioned by day (exactly once).
 
     Rows are routed to writers by (day, a hash of the review id modulo
@@ -77,7 +71,7 @@ def start_review_load(stream: DataFrame, output: str, checkpoint: str, available
     volume of one day divided by the wanted file size.
     """
     rows = review_load_rows(stream.withColumn(
-        "_writer", F.pmod(F.xxhash64("_id"), F.lit(files_per_day))), horizon, keep=["_writer"])
+        "_writer", F.pmod(F.xxhash64("_id"), F.lit(files_per_day))), keep=["_writer"])
     rows = rows.repartition("day", "_writer").drop("_writer")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("day").option("path", output).option("checkpointLocation", checkpoint))

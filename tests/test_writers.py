@@ -148,14 +148,14 @@ def test_word_cloud_from_loaded_table_equals_direct(spark, tmp_path):
         sorted(rows_of_spark(direct))
 
 
-def test_streaming_load_with_bounded_dedupe_state(spark, tmp_path):
+def test_streaming_load_drops_redelivered_reviews(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
     df = pq.read_table(os.path.join(data_root(), "sf0.001", "short_reviews.parquet"))
     pq.write_table(pa.concat_tables([df, df.slice(0, 50)]), src / "part-0.parquet")
     out = str(tmp_path / "table")
     stream = streaming.read_short_review_stream(spark, str(src))
-    streaming.start_review_load(stream, out, str(tmp_path / "ckpt"), horizon="3650 days") \
+    streaming.start_review_load(stream, out, str(tmp_path / "ckpt")) \
         .awaitTermination()
     got = spark.read.parquet(out).select("review_id", "media_id", "comment_detail", "day")
     full = spark.read.parquet(os.path.join(data_root(), "sf0.001", "short_reviews.parquet"))
