@@ -175,8 +175,10 @@ class ByteBpe:
 def split_pieces(text: str, pattern) -> Iterator[list[str]]:
     """The pattern's matches in lists of bounded size.
 
-    A long text is matched window by window. The last match of a window may
-    be cut short, so the next window starts with it again.
+    A long text is matched window by window. The end of a window can cut the
+    last match short, or split a contraction such as ``'ll`` into its
+    apostrophe and a letter, so the next window starts with the last two
+    matches again.
     """
     if len(text) <= _WINDOW:
         yield pattern.findall(text)
@@ -185,10 +187,10 @@ def split_pieces(text: str, pattern) -> Iterator[list[str]]:
     while at < len(text):
         found = pattern.findall(text, at, at + width)
         if at + width < len(text):
-            if len(found) < 2:
+            if len(found) < 3:
                 width *= 2
                 continue
-            found.pop()
+            del found[-2:]
         yield found
         at, width = at + sum(map(len, found)), _WINDOW
 

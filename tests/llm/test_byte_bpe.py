@@ -6,7 +6,7 @@ import pytest
 import regex
 import tiktoken
 
-from reelscope.llm.byte_bpe import (RANK_FILE, SPLIT_PATTERN, ByteBpe, encode_digests, read_ranks,
+from reelscope.llm.byte_bpe import (_WINDOW, RANK_FILE, SPLIT_PATTERN, ByteBpe, encode_digests, read_ranks,
                                     split_pieces)
 
 # Made-up texts with mixed scripts, odd spacing and repeated characters.
@@ -55,5 +55,14 @@ def test_windows_do_not_change_the_pieces():
     assert [p for part in split_pieces(text, pattern) for p in part] == pattern.findall(text)
 
 
+@pytest.mark.parametrize("ending", ["'ll", "'re", "'ve", "'s", "  x", " 12"])
+@pytest.mark.parametrize("inside", [1, 2])
+def test_a_window_may_end_inside_a_piece(ending, inside):
+    text = ("a " * _WINDOW)[:_WINDOW - inside - 2] + "we" + ending + " go on"
+    pattern = regex.compile(SPLIT_PATTERN)
+    assert text[_WINDOW - inside:].startswith(ending)
+    assert [p for part in split_pieces(text, pattern) for p in part] == pattern.findall(text)
+
+
 def test_empty_table(make_docs, rank_file):
     assert encode_digests(make_docs([]), rank_file).collect() == []
