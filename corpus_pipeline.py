@@ -39,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents, with credentials replaced by the name of their kind."""
     formats = secret_formats.learn_formats(secret_formats.labelled_credentials(docs))
-    return with_length(secret_formats.redact_secrets(docs, formats))
+    return with_length(secret_formats.redact_secrets(docs, formats, secret_formats.learn_prose(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -4,7 +4,9 @@ Fixed patterns find three kinds of credentials. Their values train one
 probabilistic automaton a kind: a prefix tree of symbol classes whose states
 are merged as long as their statistics are compatible. Every other token
 that could be a credential is then scored by how likely an automaton is to
-write it, which finds values that no keyword or prefix announces.
+write it, which finds values that no keyword or prefix announces. A token
+without a digit could also be a word, so a model of the documents' own
+letter sequences has to find it far less likely than the automaton does.
 """
 
 from __future__ import annotations
@@ -14,29 +16,38 @@ import math
 import re
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.common import documents, map_rows, sample_per_group
+from reelscope.llm.common import documents, map_groups, map_rows, sample_per_group
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-DIGITS = re.compile(r"[0-9]+")
-TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+")
+DIGIT = re.compile(r"[0-9]")
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 LEAST_ASSIGN, LEAST_ACCESS, LEAST_TOKEN = 12, 18, 12
 LONGEST = 256
 TRAINING_VALUES = 500
 _HEX_RUN = b"h" * 16
 _HEX_MAP = bytes(ord("h") if chr(i) in "0123456789abcdef" else ord(".") for i in range(256))
-_TOKEN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 _CLASSES = str.maketrans({c: k for k, chars in {"h": "abcdef", "a": "ghijklmnopqrstuvwxyz", "0": "123456789",
                                                 "A": "BCDEFGHIJKLMNOPQRSTUVWXYZ"}.items() for c in chars})
+# A value without a digit must be this many times likelier as a credential than as ordinary text.
+ODDS = 10_000
+_LETTERS = "abcdefghijklmnopqrstuvwxyz+/_.=-"
+_SIZE = len(_LETTERS) + 1
+# Letters of either case count from 1; every other character is 0.
+_CODES = np.array([_LETTERS.find(chr(i).lower()) + 1 if i < 128 else 0 for i in range(256)], dtype=np.int64)
+_CLASS_LOGS = np.log([6 if chr(i) in "abcdef" else 20 if chr(i).islower() else 26 if chr(i).isupper() else 1
+                      for i in range(128)])
+_WINDOW = 1 << 20
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -138,6 +149,50 @@ class Automaton:
         return (total + math.log(self.ends[state] / self.arrivals[state])) / (min(len(value), LONGEST) + 1)
 
 
+def _triples(text: str) -> np.ndarray:
+    """One number for every three neighbouring characters."""
+    codes = _CODES[np.frombuffer(text.encode("latin-1", "replace"), dtype=np.uint8)]
+    return (codes[:-2] * _SIZE + codes[1:-1]) * _SIZE + codes[2:]
+
+
+class Prose:
+    """How likely ordinary text is to write a run of characters, from counts of three in a row."""
+
+    def __init__(self, counts: dict[int, int]):
+        n = np.zeros(_SIZE ** 3)
+        n[list(counts)] = list(counts.values())
+        three = n.reshape(_SIZE, _SIZE, _SIZE)
+        two = three.sum(axis=0)
+        one = two.sum(axis=0)
+        # Rare contexts lean on the next shorter one.
+        p = (one + 1) / (one.sum() + _SIZE)
+        p = (two + 4 * p) / (two.sum(axis=1, keepdims=True) + 4)
+        p = (three + 4 * p) / (three.sum(axis=2, keepdims=True) + 4)
+        self.logs = np.log(p).astype(np.float32).ravel()
+
+    def rules_out(self, value: str, score: float) -> bool:
+        """Whether ``value`` may be ordinary text, given its score per symbol in a format."""
+        letters = np.frombuffer(value.encode(), dtype=np.uint8)
+        as_format = score * (len(value) + 1) - _CLASS_LOGS[letters].sum()
+        return as_format < self.logs[_triples(f"  {value} ")].sum(dtype=float) + math.log(ODDS)
+
+
+def learn_prose(docs: DataFrame) -> Prose:
+    """Count every three neighbouring characters of ``docs``; the driver gets one row for each kind of three."""
+    def start():
+        def count(rows):
+            text = " ".join(text or "" for text, in rows)
+            total = np.zeros(_SIZE ** 3, dtype=np.int64)
+            for at in range(0, len(text), _WINDOW):
+                total += np.bincount(_triples(text[at:at + _WINDOW + 2]), minlength=len(total))
+            seen = np.flatnonzero(total)
+            return zip(seen.tolist(), total[seen].tolist())
+        return count
+
+    counts = map_groups(docs.select("text"), "triple int, n long", start, _WINDOW)
+    return Prose({r["triple"]: r["n"] for r in counts.groupBy("triple").agg(F.sum("n").alias("n")).collect()})
+
+
 def learn_formats(credentials: DataFrame, limit: int = TRAINING_VALUES) -> list[Automaton]:
     """One automaton for each kind, from at most ``limit`` distinct values of it.
 
@@ -159,35 +214,38 @@ def labelled_credentials(docs: DataFrame) -> DataFrame:
     return map_rows(docs.select("text"), "kind string, value string", start)
 
 
-def secret_spans(text: str, formats: list[Automaton]) -> list[tuple[int, int, int]]:
+def in_format(value: str, formats: list[Automaton], prose: Prose | None) -> bool:
+    """Whether a learned format writes ``value`` and it is no ordinary text."""
+    has_digit = DIGIT.search(value) is not None
+    if not has_digit and prose is None:
+        return False
+    return any((score := f.score(value)) >= f.threshold and (has_digit or not prose.rules_out(value, score))
+               for f in formats)
+
+
+def secret_spans(text: str, formats: list[Automaton], prose: Prose | None = None) -> list[tuple[int, int, int]]:
     """``(start, end, kind number)`` of pattern matches and of tokens in a learned format.
 
-    A candidate is a whole run of credential characters with a digit in it
-    that touches no pattern match.
+    A candidate is a whole run of credential characters that touches no
+    pattern match. Without ``prose``, runs that have no digit cannot be told
+    from words and are left alone.
     """
     spans = [s[:3] for s in pattern_spans(text)]
-    found, end, later = [], 0, 0
-    for m in DIGITS.finditer(text) if formats else ():
-        if m.start() < end:
-            continue
-        start = m.start()
-        while start > end and text[start - 1] in _TOKEN_CHARS:
-            start -= 1
-        end = TOKEN.match(text, start).end()
-        if end - start < LEAST_TOKEN:
-            continue
+    found, later = [], 0
+    for run in TOKEN.finditer(text) if formats else ():
+        start, end = run.span()
         while later < len(spans) and spans[later][1] <= start:
             later += 1
         if any(s[0] < end and s[1] > start for s in spans[later:later + 8]):
             continue
-        value = text[start:end].strip(".=-")
-        if len(value) >= LEAST_TOKEN and any(f.score(value) >= f.threshold for f in formats):
+        value = run[0].strip(".=-")
+        if len(value) >= LEAST_TOKEN and in_format(value, formats, prose):
             at = text.index(value, start)
             found.append((at, at + len(value), 3))
     return sorted(spans + found, key=lambda s: (s[0], s[2]))
 
 
-def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: list[Automaton], prose: Prose | None = None) -> DataFrame:
     """``doc_id``, counts by kind, a digest of the pattern spans and all spans as text.
 
     Spans read ``kind:start:end`` in code points, joined by commas. A null
@@ -195,7 +253,7 @@ def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
     """
     def start():
         def scan(doc_id, text):
-            spans = secret_spans(text or "", formats)
+            spans = secret_spans(text or "", formats, prose)
             names = [f"{KINDS[kind]}:{start}:{end}" for start, end, kind in spans]
             base = ",".join(n for n, s in zip(names, spans) if s[2] < 3)
             counts = [sum(s[2] == kind for s in spans) for kind in range(4)]
@@ -206,21 +264,21 @@ def find_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
                     "base_sha256 string, spans string, n_format long", start)
 
 
-def redact(text: str, formats: list[Automaton]) -> str:
+def redact(text: str, formats: list[Automaton], prose: Prose | None = None) -> str:
     """The text with every secret replaced by its kind in brackets; overlapping spans become one."""
     parts, at = [], 0
-    for start, end, kind in secret_spans(text, formats):
+    for start, end, kind in secret_spans(text, formats, prose):
         if start >= at:
             parts += [text[at:start], f"[{KINDS[kind]}]"]
         at = max(at, end)
     return "".join(parts) + text[at:]
 
 
-def redact_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
+def redact_secrets(docs: DataFrame, formats: list[Automaton], prose: Prose | None = None) -> DataFrame:
     """``docs`` with secrets taken out of ``text``; null texts stay null."""
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: redact(t, formats), na_action="ignore")
+        return texts.map(lambda t: redact(t, formats, prose), na_action="ignore")
 
     return docs.withColumn("text", clean("text"))
 
@@ -228,7 +286,7 @@ def redact_secrets(docs: DataFrame, formats: list[Automaton]) -> DataFrame:
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Learn credential formats from the documents' own labelled matches and scan every document."""
     docs = documents(spark, tables)
-    return find_secrets(docs, learn_formats(labelled_credentials(docs)))
+    return find_secrets(docs, learn_formats(labelled_credentials(docs)), learn_prose(docs))
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

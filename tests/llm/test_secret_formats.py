@@ -3,7 +3,7 @@ import random
 import re
 
 from reelscope.llm.secret_formats import (Automaton, document_secrets, find_secrets, labelled_credentials,
-                                          learn_formats, redact_secrets)
+                                          learn_formats, learn_prose, redact_secrets)
 
 ASSIGN = (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|"""
           r"""[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -48,6 +48,21 @@ def test_learned_format_finds_values_without_keyword(spark, make_docs):
     assert [r["text"] for r in cleaned.orderBy("doc_id").collect()] == ["it is [format].", plain, None, ""]
 
 
+def test_learned_format_finds_values_of_letters_only(spark, make_docs, sf0001):
+    # Made-up passwords of 16 letters.
+    rng = random.Random(5)
+    password = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16))
+    formats = learn_formats(labelled_credentials(make_docs([f"password={password()} end" for _ in range(200)])))
+    texts = [r[0] for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
+    words = [w for t in texts for w in re.findall("[A-Za-z]{12,}", t or "")]
+    prose = learn_prose(make_docs(texts))
+    docs = make_docs([f"it is {password()}.", " ".join(words), None])
+    assert len(words) > 20
+    assert [r["spans"] for r in find_secrets(docs, formats, prose).orderBy("doc_id").collect()] \
+        == ["format:6:22", "", ""]
+    assert redact_secrets(docs, formats, prose).orderBy("doc_id").first()["text"] == "it is [format]."
+
+
 def test_automaton_is_a_distribution():
     model = Automaton(["ab1", "ab2", "ab", "b1"] * 30)
     for state in range(len(model.next)):
