@@ -33,6 +33,7 @@ DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
 KEYWORDS = ("password", "passwd", "secret", "token", "api")
 LEAST_ASSIGN, LEAST_ACCESS, LEAST_TOKEN = 12, 18, 12
+# Characters of a value that training looks at; scores cover whole values.
 LONGEST = 256
 TRAINING_VALUES = 500
 _HEX_RUN = b"h" * 16
@@ -83,9 +84,22 @@ class Automaton:
                 state = target
             self.ends[state] += 1
         self._merge_states()
-        scores = sorted(self.score(v) for v in values)
+        self._leave_open([v for v in values if len(v) > LONGEST])
+        scores = sorted(self.score(v[:LONGEST]) for v in values)
         self.threshold = scores[len(scores) // 100] if scores else math.inf
 
+    def _leave_open(self, values: list[str]) -> None:
+        """Note the states where training stopped reading ``values``, and the symbols of these values.
+
+        What follows there is unknown, so any of the symbols may.
+        """
+        self.open, self.symbols = set(), set("".join(values).translate(_CLASSES))
+        for value in values:
+            state = 0
+            for symbol in value[:LONGEST].translate(_CLASSES):
+                state = self.next[state][symbol][0]
+            self.open.add(state)
+
     def _merge_states(self) -> None:
         """Merge each new state into the first settled one that is compatible with it."""
         settled = [0]
@@ -136,17 +150,22 @@ class Automaton:
                     self.next[a][symbol] = (u, g)
 
     def score(self, value: str) -> float:
-        """Log-likelihood per symbol, the end included; minus infinity for an impossible value."""
-        state, total = 0, 0.0
-        for symbol in value[:LONGEST].translate(_CLASSES):
+        """Log-likelihood per symbol, the end included; minus infinity for an impossible value.
+
+        Symbols past what training read of long values count only if a state
+        knows them.
+        """
+        state, total, known = 0, 0.0, 1
+        for at, symbol in enumerate(value.translate(_CLASSES)):
             target, n = self.next[state].get(symbol, (0, 0))
-            if not n:
+            if n:
+                total += math.log(n / self.arrivals[state])
+                state, known = target, known + 1
+            elif at < LONGEST or state not in self.open or symbol not in self.symbols:
                 return -math.inf
-            total += math.log(n / self.arrivals[state])
-            state = target
         if not self.ends[state]:
             return -math.inf
-        return (total + math.log(self.ends[state] / self.arrivals[state])) / (min(len(value), LONGEST) + 1)
+        return (total + math.log(self.ends[state] / self.arrivals[state])) / known
 
 
 def _triples(text: str) -> np.ndarray:
@@ -172,9 +191,12 @@ class Prose:
 
     def rules_out(self, value: str, score: float) -> bool:
         """Whether ``value`` may be ordinary text, given its score per symbol in a format."""
-        letters = np.frombuffer(value.encode(), dtype=np.uint8)
-        as_format = score * (len(value) + 1) - _CLASS_LOGS[letters].sum()
-        return as_format < self.logs[_triples(f"  {value} ")].sum(dtype=float) + math.log(ODDS)
+        text, as_format, as_text = f"  {value} ", score * (len(value) + 1), math.log(ODDS)
+        for at in range(0, len(value) + 1, _WINDOW):
+            letters = np.frombuffer(value[at:at + _WINDOW].encode(), dtype=np.uint8)
+            as_format -= _CLASS_LOGS[letters].sum()
+            as_text += self.logs[_triples(text[at:at + _WINDOW + 2])].sum(dtype=float)
+        return as_format < as_text
 
 
 def learn_prose(docs: DataFrame) -> Prose:
@@ -207,9 +229,13 @@ def learn_formats(credentials: DataFrame, limit: int = TRAINING_VALUES) -> list[
 
 
 def labelled_credentials(docs: DataFrame) -> DataFrame:
-    """``kind, value`` of every pattern match in ``docs``."""
+    """``kind, value`` of every pattern match in ``docs``.
+
+    Of a long value only the start is kept, with one character more than
+    training reads, which shows that the value goes on.
+    """
     def start():
-        return lambda text: [(KINDS[kind], value[:LONGEST]) for _, _, kind, value in pattern_spans(text or "")]
+        return lambda text: [(KINDS[kind], value[:LONGEST + 1]) for _, _, kind, value in pattern_spans(text or "")]
 
     return map_rows(docs.select("text"), "kind string, value string", start)
 

@@ -2,8 +2,8 @@ import hashlib
 import random
 import re
 
-from reelscope.llm.secret_formats import (Automaton, document_secrets, find_secrets, labelled_credentials,
-                                          learn_formats, learn_prose, redact_secrets)
+from reelscope.llm.secret_formats import (LONGEST, Automaton, document_secrets, find_secrets, labelled_credentials,
+                                          learn_formats, learn_prose, redact_secrets, secret_spans)
 
 ASSIGN = (r"""([pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|"""
           r"""[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -63,6 +63,29 @@ def test_learned_format_finds_values_of_letters_only(spark, make_docs, sf0001):
     assert redact_secrets(docs, formats, prose).orderBy("doc_id").first()["text"] == "it is [format]."
 
 
+def test_long_values_are_scored_to_their_end():
+    # Made-up keys: "sk_" and groups of two letters and a digit.
+    rng = random.Random(6)
+    groups = lambda n: "sk_" + "".join(rng.choice("xyz") + rng.choice("XYZ") + rng.choice("123") for _ in range(n))
+    formats = [Automaton([groups(4 + int(rng.expovariate(0.1))) for _ in range(400)])]
+    value = groups(200)
+    assert secret_spans(f"it is {value} here", formats) == [(6, 6 + len(value), 3)]
+    assert secret_spans(f"it is {value}/// here", formats) == []
+    assert secret_spans(f"it is {value}xX here", formats) == []
+
+
+def test_formats_of_long_values_only(make_docs):
+    # Made-up keys: a digit and 400 capitals.
+    rng = random.Random(7)
+    key = lambda n: "7" + "".join(rng.choices("GHJKLMNPQRSTUVWXYZ", k=n))
+    credentials = labelled_credentials(make_docs([f"token={key(400)} end" for _ in range(50)]))
+    assert {len(r["value"]) for r in credentials.collect()} == {LONGEST + 1}
+    formats = learn_formats(credentials)
+    value = key(400)
+    assert secret_spans(f"it is {value} here", formats) == [(6, 6 + len(value), 3)]
+    assert secret_spans(f"it is {value}/a here", formats) == []
+
+
 def test_automaton_is_a_distribution():
     model = Automaton(["ab1", "ab2", "ab", "b1"] * 30)
     for state in range(len(model.next)):
