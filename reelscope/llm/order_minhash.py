@@ -3,9 +3,11 @@
 A text is a sequence of five-word shingles, each labelled with its occurrence
 number. One sketch picks the few shingles with the smallest hashes and keeps
 them in text order, so it changes when words are edited or moved. Texts that
-share a sketch are candidates. They are verified by aligning their shingles
-within a band as wide as the edits allow; the similarity is the share of
-aligned shingles among all shingles of both texts.
+share a sketch are candidates. They are verified by aligning their words:
+shingles that both hold within a band as wide as the edits allow are anchors,
+and the words between two anchors are aligned by their longest common
+subsequence. The similarity is the share of aligned words, so one changed
+word costs one word and not five shingles.
 """
 
 from __future__ import annotations
@@ -26,13 +28,13 @@ from reelscope.session import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
-TABLES, PICKED = 24, 4
-BLOCK_ROWS, BLOCK_CHARACTERS = 1_000, 8_000_000
+TABLES, PICKED = 56, 3
+GROUP_ROWS, GROUP_CHARACTERS = 1_000, 8_000_000
 TASK_CHARACTERS = 4_000_000
-_SHORT = 50
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_SEEDS = np.random.default_rng(11).integers(1, 1 << 63, TABLES, dtype=np.uint64)
+_SEEDS = np.random.default_rng(11).integers(1, 1 << 63, TABLES, dtype=np.uint64) | np.uint64(1)
 _CACHED_WORDS = 400_000
+_WINDOW = 1_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -48,94 +50,175 @@ class WordHashes(dict):
         return value
 
 
-def shingles(text: str, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the labelled shingles in text order; fewer than five words make one shingle."""
-    words = np.array([hashes[w] for w in text.lower().split()], dtype=np.uint64)
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    """A hash for each lower-cased word; long texts are split window by window."""
+    parts, at = [], 0
+    while at < len(text):
+        end = at + _WINDOW
+        while end < len(text) and not text[end].isspace():
+            end += 1
+        parts.append(np.array([hashes[w] for w in text[at:end].lower().split()], dtype=np.uint64))
+        at = end
+    return np.concatenate(parts) if parts else np.empty(0, dtype=np.uint64)
+
+
+def labelled(x: np.ndarray) -> np.ndarray:
+    """The same hashes, later occurrences of a value changed by their number, so that all differ."""
+    order = np.argsort(x, kind="stable")
+    again = np.flatnonzero(x[order[1:]] == x[order[:-1]])
+    if not len(again):
+        return x
+    places = np.arange(len(again))
+    first = np.concatenate(([True], np.diff(again) > 1))
+    number = places - np.maximum.accumulate(np.where(first, places, 0)) + 1
+    out, repeats = x.copy(), order[again + 1]
+    out[repeats] = _mix(x[repeats] + number.astype(np.uint64) * _K1)
+    return out
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Labelled shingles in text order; fewer than five words make one shingle."""
     if not len(words):
         return words
     n = max(1, len(words) - WORDS + 1)
     x = np.zeros(n, dtype=np.uint64)
     for i in range(min(WORDS, len(words))):
         x = x * _K1 + words[i:i + n]
-    x = _mix(x)
-    order = np.argsort(x, kind="stable")
-    again = np.concatenate(([False], x[order[1:]] == x[order[:-1]]))
-    if again.any():
-        places = np.arange(n)
-        label = places - np.maximum.accumulate(np.where(again, 0, places))
-        x[order] = _mix(x[order] + label.astype(np.uint64) * _K1)
-    return x
+    return labelled(_mix(x))
+
+
+def picked_places(x: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each seed the places of the shingles with the smallest hashes, in text order."""
+    if len(x) <= PICKED:
+        return np.tile(np.arange(len(x)), (len(seeds), 1))
+    hashed = x * seeds[:, None]
+    if len(x) > 256:
+        # About 32 shingles of each row lie below the limit; only they are ordered.
+        row, place = np.nonzero(hashed < np.uint64((1 << 64) // len(x) * 32))
+        found = np.bincount(row, minlength=len(seeds))
+        if found.min() >= PICKED:
+            order = np.lexsort((hashed[row, place], row))
+            starts = np.cumsum(found) - found
+            return np.sort(place[order[starts[:, None] + np.arange(PICKED)]], axis=1)
+    return np.sort(np.argpartition(hashed, PICKED - 1, axis=1)[:, :PICKED], axis=1)
 
 
 def sketches(x: np.ndarray) -> np.ndarray:
     """One key per table: the picked shingles in text order."""
     keys = []
-    step = max(1, 1_000_000 // len(x))
+    step = max(1, _WINDOW // len(x))
     for at in range(0, TABLES, step):
-        seeds = _SEEDS[at:at + step, None]
-        if len(x) > PICKED:
-            places = np.argpartition(_mix(x ^ seeds), PICKED - 1, axis=1)[:, :PICKED]
-            places.sort(axis=1)
-        else:
-            places = np.tile(np.arange(len(x)), (len(seeds), 1))
-        key = seeds[:, 0].copy()
-        for column in x[places].T:
+        seeds = _SEEDS[at:at + step]
+        key = seeds.copy()
+        for column in x[picked_places(x, seeds)].T:
             key = key * _K1 + column
         keys.append(_mix(key))
     return np.concatenate(keys).view(np.int64)
 
 
-def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
-    """Aligned shingles over all distinct shingles of both texts; 0 if it can't reach ``least``."""
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+def common_words(a: list[int], b: list[int]) -> int:
+    """Length of the longest common subsequence; a bit stands for each word of ``a``."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every = free = (1 << len(a)) - 1
+    for word in b:
+        hit = free & places.get(word, 0)
+        free = (free + hit | free - hit) & every
+    return len(a) - free.bit_count()
+
+
+def longest_chain(places: np.ndarray) -> np.ndarray:
+    """Indexes of a longest increasing subsequence of distinct numbers."""
+    if (np.diff(places) > 0).all():
+        return np.arange(len(places))
+    ends: list[int] = []
+    last: list[int] = []
+    before = []
+    for i, p in enumerate(places.tolist()):
+        at = bisect.bisect_left(ends, p)
+        ends[at:at + 1], last[at:at + 1] = [p], [i]
+        before.append(last[at - 1] if at else -1)
+    chain = [last[-1]]
+    while before[chain[-1]] >= 0:
+        chain.append(before[chain[-1]])
+    return np.array(chain[::-1])
+
+
+def aligned_similarity(a: tuple, b: tuple, least: float = SIMILARITY) -> float:
+    """Share of words that align in order, of all words of both texts.
+
+    A text is a pair of its word hashes and its shingles. Work stops once the
+    result is known to reach ``least`` (the value is then a lower bound) or
+    known to miss it (then it is 0).
+    """
+    (wa, xa), (wb, xb) = a, b
+    total = len(wa) + len(wb)
+    need = least * total / 2
+    if min(len(wa), len(wb)) < need:
         return 0.0
-    common, left, right = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    total = len(a) + len(b)
-    if len(common) < least * (total - len(common)):
+    _, left, right = np.intersect1d(xa, xb, assume_unique=True, return_indices=True)
+    near = np.abs(left - right) <= max(len(wa), len(wb)) - need
+    left, right = left[near], right[near]
+    if not len(left):
         return 0.0
-    band = total - 2 * len(common)
-    near = np.abs(left - right) <= band
-    places = right[near][np.argsort(left[near])]
-    chain = len(places)
-    if (np.diff(places) < 0).any():
-        ends: list[int] = []
-        for p in places.tolist():
-            at = bisect.bisect_left(ends, p)
-            ends[at:at + 1] = [p]
-        chain = len(ends)
-    return chain / (total - chain)
+    order = np.argsort(left)
+    left, right = left[order], right[order]
+    chain = longest_chain(right)
+    left, right = left[chain], right[chain]
+    size = min(WORDS, len(wa), len(wb))
+    steps = np.minimum(np.diff(left), np.diff(right))
+    aligned = int(np.minimum(steps, size).sum()) + size
+    starts_a, ends_a = np.append(0, left + size), np.append(left, len(wa))
+    starts_b, ends_b = np.append(0, right + size), np.append(right, len(wb))
+    gaps = np.minimum(ends_a - starts_a, ends_b - starts_b)
+    possible = aligned + int(gaps[gaps > 0].sum())
+    for k in np.flatnonzero(gaps > 0).tolist():
+        if aligned >= need or possible < need:
+            break
+        found = common_words(wa[starts_a[k]:ends_a[k]].tolist(), wb[starts_b[k]:ends_b[k]].tolist())
+        aligned, possible = aligned + found, possible - int(gaps[k]) + found
+    return 2 * aligned / total if aligned >= need else 0.0
+
+
+def link_to_leader(rows: pd.DataFrame, leader: int, hashes: WordHashes, least: float) -> list[tuple[int, int]]:
+    """Verified links between the leader and the other texts of its group."""
+    texts = {}
+    for doc_id, text in zip(rows["doc_id"], rows["text"]):
+        words = word_hashes(text, hashes)
+        texts[doc_id] = words, shingles(words)
+    first = texts.pop(leader)
+    return [(leader, doc_id) for doc_id, text in texts.items() if aligned_similarity(first, text, least) >= least]
 
 
 def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: float) -> list[tuple[int, int]]:
     """Verified links that connect all similar texts of two blocks, or of one block given twice.
 
-    Pairs already connected are not compared again, so a group of copies
-    yields one link per text.
+    Pairs already connected, here or by their ``class``, are not compared.
     """
     same = a is b
     rows = a if same else pd.concat((a, b))
     ids, keys = rows["doc_id"].tolist(), np.stack(rows["keys"].tolist())
-    texts = [shingles(t, hashes) for t in rows["text"]]
-    sizes = np.array([len(t) for t in texts])
+    words = [word_hashes(t, hashes) for t in rows["text"]]
+    texts = [(w, shingles(w)) for w in words]
+    sizes = np.array([len(w) for w in words])
     starts = np.cumsum(sizes) - sizes
-    numbers = np.unique(np.concatenate(texts), return_inverse=True)[1]
+    numbers = np.unique(np.concatenate([labelled(w) for w in words]), return_inverse=True)[1]
     own = np.zeros(len(numbers), dtype=np.int32)
-    label = np.arange(len(ids))
+    label = np.unique(rows["class"], return_inverse=True)[1]
     links = []
     for i in range(len(ids) if same else len(a)):
         first = i + 1 if same else len(a)
         common = (keys[first:] == keys[i]).sum(axis=1)
-        # Two long texts at the threshold share ten sketches on average, very short ones as few as five.
-        hit = np.flatnonzero((common >= np.where(np.minimum(sizes[first:], sizes[i]) < _SHORT, 1, 2))
-                             & (label[first:] != label[i]))
+        hit = np.flatnonzero((common > 0) & (label[first:] != label[i]))
         if not len(hit):
             continue
-        # Texts that share too few shingles in any order need no alignment.
+        # Texts that share too few words in any order need no alignment.
         mine = numbers[starts[i]:starts[i] + sizes[i]]
         own[mine] = 1
         shared = np.add.reduceat(own[numbers[starts[first]:]], starts[first:] - starts[first])[hit]
         own[mine] = 0
-        enough = shared >= least * (sizes[i] + sizes[first + hit] - shared)
+        enough = 2 * shared >= least * (sizes[i] + sizes[first + hit])
         hit = first + hit[enough][np.argsort(-common[hit[enough]], kind="stable")]
         while len(hit):
             j, hit = hit[0], hit[1:]
@@ -146,6 +229,78 @@ def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: flo
     return links
 
 
+def led(buckets: DataFrame) -> DataFrame:
+    """``doc_id, leader, others``: the smallest id met in any bucket, and those that lead the other buckets."""
+    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where(F.col("n") > 1)
+    return buckets.join(leaders, "key").groupBy("doc_id").agg(
+        F.min("leader").alias("leader"), F.collect_set("leader").alias("others"))
+
+
+def parts_of(rows: DataFrame, group: str) -> DataFrame:
+    """Each group with the number of parts ``s`` that keep rows and characters within bounds."""
+    return rows.groupBy(group).agg(F.greatest(F.ceil(F.count("*") / GROUP_ROWS),
+                                              F.ceil(F.sum("size") / GROUP_CHARACTERS)).alias("s"))
+
+
+def compare(placed: DataFrame, texts: DataFrame, keys: list[str], link) -> DataFrame:
+    """Links ``a, b`` found by ``link`` in every group of ``placed`` rows, many small groups to a task."""
+    characters = placed.agg(F.sum("size")).first()[0] or 0
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        hashes, found = WordHashes(), []
+        for key, group in rows.groupby(keys):
+            found += link(key, group, hashes)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    task = F.pmod(F.xxhash64(*keys), F.lit(1 + characters // TASK_CHARACTERS))
+    return materialize(placed.join(texts, "doc_id").withColumn("task", task)
+                       .groupBy("task").applyInPandas(links, "a long, b long"))
+
+
+def leader_links(members: DataFrame, leaders: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between texts and their leader, whose text goes to each part of a large group."""
+    led_by = members.join(leaders.where("leader < doc_id").select("doc_id", "leader"), "doc_id") \
+        .select("doc_id", "size", "leader")
+    parts = materialize(parts_of(led_by, "leader"))
+    followers = led_by.join(parts, "leader") \
+        .select("doc_id", "size", "leader", F.pmod(F.xxhash64("doc_id"), F.col("s")).alias("part"))
+    firsts = members.join(parts.select(F.col("leader").alias("doc_id"), "s"), "doc_id") \
+        .select("doc_id", "size", F.col("doc_id").alias("leader"),
+                F.explode(F.sequence(F.lit(0).cast("long"), F.col("s") - 1)).alias("part"))
+
+    def link(key, group, hashes):
+        return link_to_leader(group, key[0], hashes, least) if len(group) > 1 else []
+
+    return compare(materialize(followers.unionByName(firsts)), texts, ["leader", "part"], link)
+
+
+def open_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between texts of different classes that share a bucket.
+
+    Texts connected by such buckets form a neighbourhood; a large one is split
+    into blocks, and every pair of blocks is compared in a group of its own.
+    """
+    mixed = buckets.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
+        .where("low < high").select("key")
+    leaders = materialize(led(buckets.join(mixed, "key", "left_semi")))
+    edges = leaders.select("leader", F.explode("others").alias("other")).distinct()
+    near = connected_components(edges, "leader", "other").select(F.col("vertex").alias("leader"), "component")
+    rows = members.join(leaders.join(near, "leader", "left").select(
+        "doc_id", F.coalesce("component", "leader").alias("g")), "doc_id")
+    placed = materialize(
+        rows.join(parts_of(rows, "g"), "g").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("s")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("s") - 1)))
+        .select("doc_id", "size", "keys", "class", "g", "block", F.least("block", "other").alias("g1"),
+                F.greatest("block", "other").alias("g2")))
+
+    def link(key, group, hashes):
+        a = group[group["block"] == key[1]]
+        b = a if key[1] == key[2] else group[group["block"] == key[2]]
+        return link_blocks(a, b, hashes, least) if len(a) and len(b) else []
+
+    return compare(placed, texts, ["g", "g1", "g2"], link)
+
+
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``docs``.
 
@@ -154,9 +309,9 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     a class of their own. A row without an id gets one from ``row_id``; rows
     that share an id count as one document.
 
-    Exact copies are compared once. Texts connected by shared sketches form a
-    neighbourhood; a large one is split into blocks, and every pair of blocks
-    is compared in a group of its own.
+    Exact copies are compared once. Every other text is first compared with
+    the smallest id it shares a sketch with, which settles most copies; only
+    buckets that then still hold different classes are compared further.
     """
     texts = docs.select(row_id().alias("doc_id"), "text")
 
@@ -164,45 +319,24 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         hashes = WordHashes()
 
         def sketch(doc_id, text):
-            x = shingles(text or "", hashes)
+            x = shingles(word_hashes(text or "", hashes))
             return [(doc_id, xxhash.xxh128_digest(text), len(text), sketches(x).tolist())] if len(x) else []
         return sketch
 
-    sketched = materialize(map_rows(texts,
-                                    "doc_id long, copy binary, size long, keys array<long>", start))
+    sketched = materialize(map_rows(texts, "doc_id long, copy binary, size long, keys array<long>", start))
     first = sketched.groupBy("copy").agg(F.min("doc_id").alias("id"))
     copies = materialize(sketched.select("doc_id", "copy").join(first, "copy").select("doc_id", "id"))
-    distinct = sketched.join(copies.where(F.col("doc_id") == F.col("id")).select("doc_id"), "doc_id", "left_semi")
-    buckets = distinct.select("doc_id", F.explode("keys").alias("key"))
-    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where(F.col("n") > 1)
-    shared = buckets.join(leaders, "key").select("doc_id", "leader").distinct()
-    near = connected_components(shared, "doc_id", "leader")
-
-    members = distinct.join(near.withColumnRenamed("vertex", "doc_id"), "doc_id").select(
-        "doc_id", "size", "keys", F.col("component").alias("g"))
-    sizes = members.groupBy("g").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS),
-                                                F.ceil(F.sum("size") / BLOCK_CHARACTERS)).alias("s"))
-    placed = materialize(
-        members.join(sizes, "g").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("s")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("s") - 1)))
-        .select("doc_id", "size", "keys", "g", "block", F.least("block", "other").alias("g1"),
-                F.greatest("block", "other").alias("g2")))
-    characters = placed.agg(F.sum("size")).first()[0] or 0
-    tasks = 1 + characters // TASK_CHARACTERS
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes, links = WordHashes(), []
-        for (_, g1, g2), group in rows.groupby(["g", "g1", "g2"]):
-            a = group[group["block"] == g1]
-            b = a if g1 == g2 else group[group["block"] == g2]
-            if len(a) and len(b):
-                links += link_blocks(a, b, hashes, least)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    links = placed.join(texts, "doc_id") \
-        .withColumn("task", F.pmod(F.xxhash64("g", "g1", "g2"), F.lit(tasks))) \
-        .groupBy("task").applyInPandas(link, "a long, b long")
-    classes = connected_components(links, "a", "b").select(F.col("vertex").alias("id"), "component")
+    distinct = sketched.join(copies.where(F.col("doc_id") == F.col("id")).select("doc_id"), "doc_id", "left_semi") \
+        .dropDuplicates(["doc_id", "copy"])
+    leaders = materialize(led(distinct.select("doc_id", F.explode("keys").alias("key"))))
+    members = materialize(distinct.join(leaders.select("doc_id"), "doc_id", "left_semi"))
+    links = leader_links(members, leaders, texts, least)
+    classes = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
+    members = materialize(members.join(classes, "doc_id", "left")
+                          .withColumn("class", F.coalesce("component", "doc_id")).drop("component"))
+    buckets = members.select("doc_id", "class", F.explode("keys").alias("key"))
+    classes = connected_components(links.unionByName(open_links(members, buckets, texts, least)), "a", "b") \
+        .select(F.col("vertex").alias("id"), "component")
     found = copies.join(classes, "id", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "id")).alias("class_id"))
     return texts.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
