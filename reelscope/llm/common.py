@@ -47,7 +47,7 @@ def map_groups(df: DataFrame, schema: str, start: Callable[[], Callable[[list[tu
             out, group, held = [], [], 0
             for i in range(batch.num_rows):
                 group.append(tuple(c[i].as_py() for c in batch.columns))
-                held += sum(len(x) for x in group[-1] if isinstance(x, str))
+                held += sum(len(x) for x in group[-1] if isinstance(x, (str, bytes)))
                 if held >= characters or i == batch.num_rows - 1:
                     out += work(group)
                     group, held = [], 0
