@@ -88,19 +88,19 @@ def phrase_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return x
 
 
-def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of 8 MB or less that has a bit for the low bits of every hash."""
-    bit = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def hash_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap with a bit for the low ``bits`` bits of every hash: 8 MB unless stated, whatever the input."""
+    bit = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
     rows = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toPandas()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
     bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
     return bitmap
 
 
 def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Marks the hashes whose bit is set."""
-    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    low = hashes & np.uint64(64 * len(bitmap) - 1)
     return (bitmap[(low >> np.uint64(6)).astype(np.int64)] >> (low & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
