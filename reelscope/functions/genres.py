@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECTS = "list array<struct<name:string>>"
-_STRINGS = "list array<string>"
-
-
-def _json_list(col: Column, schema: str) -> Column:
-    # Only text that starts as a JSON list can give elements. Inside an object
-    # the parser also rejects whatever follows the list.
-    text = F.when(F.regexp_like(col, F.lit(r"^\s*\[")), F.concat(F.lit('{"list":'), col, F.lit("}")))
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})["list"]
+_OBJECTS = "array<struct<name:string>>"
+_STRINGS = "array<string>"
+
+
+def _json_list(col: Column, kind: str) -> Column:
+    # Inside an object the parser rejects whatever follows the list, except
+    # more members; inside a list it rejects those and shows other values.
+    text = F.when(F.regexp_like(col, F.lit(r"^\s*\[")), col)
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), f"v {kind}", strict)["v"]
+    element = F.from_json(F.concat(F.lit('{"v":['), text, F.lit("]}")), f"v array<{kind}>", strict)["v"]
+    return F.when(F.size(element) == 1, member)
 
 
 def json_object_names(col: Column) -> Column:

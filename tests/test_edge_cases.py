@@ -24,6 +24,9 @@ def test_genres_must_be_json(spark):
     texts = ['["a"] junk', "['a','b']", '["a","b"]', '["a"', None, "[]"]
     assert [x or None for x in column(spark, texts, json_strings)] == [None, None, ["a", "b"], None, None, None]
     assert column(spark, ['[{"name":"a"},{"id":1}]'], json_object_names) == [["a", None]]
+    more = ['["a"],"x":1', '["a"],["b"]', '["a"]],"x":[["b"]', '["a"]}', ' [ "a" ] ']
+    assert column(spark, more, json_strings) == [None, None, None, None, ["a"]]
+    assert column(spark, ['[{"name":"a"}],"x":1'], json_object_names) == [None]
 
 
 def test_no_ratings_have_no_error(spark):
