@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,47 @@ def sparse_cosine_pairs(vectors: DataFrame, id_col: str, term_col: str, weight_c
                                           F.col("id_a").alias("id_b"), "cos"))
 
 
+def prefix_terms(unit: DataFrame, min_score: float) -> DataFrame:
+    """The terms of each unit vector through which a partner can reach ``min_score``.
+
+    Terms are ordered from frequent to rare. The first ones are left out as
+    long as their own length stays below ``min_score``: by Cauchy-Schwarz they
+    alone cannot lift a pair that far. The rarest term that two similar items
+    share is therefore kept for both of them.
+    """
+    common = unit.groupBy("_term").agg(F.count("*").alias("_df"))
+    so_far = Window.partitionBy("_id").orderBy(F.desc("_df"), "_term").rowsBetween(Window.unboundedPreceding, 0)
+    return unit.join(common, "_term") \
+        .withColumn("_reach", F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(so_far))) \
+        .where(F.col("_reach") >= min_score - 1e-9).select("_id", "_term")
+
+
+def similarity_links(vectors: DataFrame, id_col: str, term_col: str, weight_col: str,
+                     min_score: float, hot_term_rows: int = HOT_TERM_ROWS) -> DataFrame:
+    """``(id_a, id_b, cos)`` links that connect every two items with cosine of
+    at least ``min_score``, compared after rounding to 9 decimals.
+
+    Copies of a vector are linked to the smallest id among them only. Distinct
+    vectors are compared where they share a term of ``prefix_terms``, each pair
+    once. Every vector must fit in a row. Weights must be non-negative.
+    """
+    unit = normalise(vectors, id_col, term_col, weight_col)
+    entries = F.sort_array(F.collect_list(F.struct("_term", "_w")))
+    items = materialize(unit.groupBy("_id").agg(entries.alias("_v")).withColumn("_key", F.xxhash64("_v")))
+    firsts = materialize(items.groupBy("_key", "_v").agg(F.min("_id").alias("_id")))
+    copies = items.join(firsts.select("_key", "_v", F.col("_id").alias("id_a")), ["_key", "_v"]) \
+        .where(F.col("id_a") < F.col("_id")).select("id_a", F.col("_id").alias("id_b"), F.lit(1.0).alias("cos"))
+
+    terms = prefix_terms(firsts.select("_id", F.inline("_v")), min_score)
+    found = pairs_in_groups(materialize(terms), "_term", "_id", hot_rows=hot_term_rows).select("id_a", "id_b").distinct()
+    a = firsts.select(F.col("_id").alias("id_a"), F.col("_v").alias("_a"))
+    b = firsts.select(F.col("_id").alias("id_b"), F.map_from_entries("_v").alias("_b"))
+    cos = F.aggregate("_a", F.lit(0.0), lambda total, x: total + x["_w"] * F.coalesce(
+        F.element_at("_b", x["_term"]), F.lit(0.0)))
+    return found.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", cos.alias("cos")) \
+        .where(F.round("cos", 9) >= min_score).unionByName(copies)
+
+
 def top_neighbours(pairs: DataFrame, k: int = 10, digits: int = 9) -> DataFrame:
     """Per ``id_a`` the ``k`` partners with the highest cosine; cosines equal
     after rounding to ``digits`` decimals tie and go to the smaller id."""
