@@ -5,7 +5,8 @@ vertex offers the smallest pointer found next to it both to itself and to
 the vertex it points to, and then skips one step along its pointers. Whole
 subtrees move at once, so long chains finish in few rounds. Each round is
 made of joins and a ``min`` that combines map-side, so a hub never gathers
-its neighbours in one task, and its result is checkpointed.
+its neighbours in one task, and its result is checkpointed. The number of
+tasks follows the number of edges, so small graphs do not leave many small files.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from reelscope.session import materialize
 
+TASK_EDGES = 100_000
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` for every vertex with an edge to another one.
@@ -23,7 +26,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     both = materialize(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "v"))
+    tasks = 1 + both.count() // TASK_EDGES
+    both = both.coalesce(tasks)
+    labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("to")).withColumnRenamed("a", "v")
+                         .coalesce(tasks))
     while True:
         near = labels.select(F.col("v").alias("to"), F.col("to").alias("skip"))
         skips = labels.join(near, "to")
@@ -33,7 +39,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         own = offers.select("v", "new", F.col("to").alias("old"))
         passed = offers.select(F.col("to").alias("v"), "new", F.lit(None).cast(labels.schema["v"].dataType).alias("old"))
         merged = own.unionByName(passed).groupBy("v").agg(F.min("new").alias("to"), F.max("old").alias("old"))
-        step = materialize(merged)
+        step = materialize(merged.coalesce(tasks))
         labels = step.select("v", "to")
         if step.where(F.col("to") != F.col("old")).isEmpty():
             return labels.select(F.col("v").alias("vertex"), F.col("to").alias("component"))
