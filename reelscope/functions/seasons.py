@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelscope.functions.numerals import chinese_numeral, numeral_steps
 
@@ -48,6 +54,26 @@ def with_normalized_title(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.drop(*helpers)
 
 
+@F.pandas_udf(T.StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    known = {t: "".join(unicodedata.normalize("NFKC", t).lower().split()) for t in texts.dropna().unique()}
+    return pd.Series([known.get(t) for t in texts], dtype=object)
+
+
+def fold_text(text: Column) -> Column:
+    """Text in Unicode NFKC form, in lower case and without white space. Spark
+    SQL has no such form; each distinct text of an Arrow batch is folded once."""
+    return _folded(text)
+
+
+def number_markers(title: Column) -> Column:
+    """The number of every ``第<digits>季`` as a Chinese numeral."""
+    numbers = F.array_distinct(F.regexp_extract_all(title, F.lit("第([0-9]+)季"), 1))
+    marker = lambda number: F.concat(F.lit("第"), number, F.lit("季"))
+    return F.aggregate(numbers, title, lambda text, n: F.replace(
+        text, marker(n), marker(F.coalesce(chinese_numeral(n), n))))
+
+
 def has_marker(col: Column) -> Column:
     return F.regexp_like(col, F.lit(HAN_MARKER)) | F.regexp_like(col, F.lit(DIGIT_MARKER))
 
@@ -66,3 +92,7 @@ def infer_season(name: Column, alias: Column) -> Column:
             .when(han.isNotNull(), F.concat(name, F.lit(" "), han))
             .when(digit.isNotNull(), F.concat(name, F.lit(" "), digit))
             .otherwise(name))
+
+
+# Executors get the helper by value and need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.genres import json_object_names, json_strings, slash_pieces
-from reelscope.functions.seasons import infer_season, with_normalized_title
+from reelscope.functions.seasons import fold_text, infer_season, number_markers, with_normalized_title
 from reelscope.functions.timecols import to_date
 from reelscope.operators.relational import keep_extreme, top_k, union_distinct
 from reelscope.sources.tables import Tables
@@ -237,6 +237,29 @@ def title_views_growth(stream: DataFrame) -> DataFrame:
             .withColumn("delta", F.col("views") - F.col("prev_views")))
 
 
+def site_id_crosswalk(stream: DataFrame, portal: DataFrame, video: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``source, season_id, title_key, n_sources`` of every title that a site listed on any day.
+
+    Keys ignore case, spacing and character width, and every season number is
+    written as a Chinese numeral. ``n_sources`` counts the sites with the key.
+    """
+    def titles(df: DataFrame, source: str, title: str = "title", alias: str | None = None) -> DataFrame:
+        other = F.col(alias) if alias else F.lit(None).cast("string")
+        # Snapshots repeat most titles every day.
+        return df.select(F.lit(source).alias("source"), F.col("season_id").cast("string").alias("season_id"),
+                         F.col(title).alias("title"), other.alias("alias")).distinct()
+
+    listed = titles(stream, "stream").unionByName(titles(portal, "portal")).unionByName(titles(video, "video")) \
+        .unionByName(titles(ratings, "ratings", "name", "alias")).where(F.col("title").isNotNull()) \
+        .withColumn("title", fold_text(F.col("title"))).withColumn("alias", fold_text(F.col("alias")))
+    whole = F.replace(infer_season(F.col("title"), F.col("alias")), F.lit(" "), F.lit(""))
+    keys = listed.select("source", "season_id", whole.alias("title")) \
+        .select("source", "season_id", number_markers(F.col("title")).alias("title_key")) \
+        .where("title_key != ''").distinct()
+    counts = keys.groupBy("title_key").agg(F.count_distinct("source").cast("int").alias("n_sources"))
+    return keys.join(counts, "title_key").select("source", "season_id", "title_key", "n_sources")
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -355,3 +378,9 @@ def rating_site_genres_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_views_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_views_growth(Tables(spark, tables_dir).catalog_stream)
+
+
+def site_id_crosswalk_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map the season ids of all four sites to common titles."""
+    t = Tables(spark, tables_dir)
+    return site_id_crosswalk(t.catalog_stream, t.catalog_portal, t.catalog_video, t.catalog_ratings)

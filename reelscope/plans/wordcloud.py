@@ -9,7 +9,7 @@ give TF-IDF vectors per media item for "items talked about alike".
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.ids import decode_media_id, parse_decimal_id
@@ -115,6 +115,27 @@ def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10_000) -
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
 
 
+def trending_words(counts: DataFrame, days: int = 7, k: int = TOP_WORDS) -> DataFrame:
+    """Words whose share of an item's talk on a day rose most against the days before.
+
+    ``counts`` holds ``media_id, day, word, word_num``. ``share`` is the word's
+    part of the item's words on that day, ``week_share`` its part of all words
+    in the ``days`` days before, 0 if it is absent there. Days may be missing;
+    a day gives no rows if the item has no word in the days before it.
+    """
+    number = F.unix_date("day")
+    before = lambda *keys: Window.partitionBy(*keys).orderBy(number).rangeBetween(-days, -1)
+    totals = counts.groupBy("media_id", "day").agg(F.sum("word_num").alias("total")) \
+        .withColumn("week_total", F.sum("total").over(before("media_id"))).where("week_total > 0")
+    shares = counts.withColumn("week_num", F.coalesce(F.sum("word_num").over(before("media_id", "word")), F.lit(0))) \
+        .join(totals, ["media_id", "day"]) \
+        .select("media_id", "day", "word", (F.col("word_num") / F.col("total")).alias("share"),
+                (F.col("week_num") / F.col("week_total")).alias("week_share")) \
+        .withColumn("rise", F.round(F.col("share") - F.col("week_share"), 9)).where("rise > 0")
+    return top_k_per_group(shares, ["media_id", "day"], [F.desc("rise"), F.asc("word")], k, "rank") \
+        .select("media_id", "day", F.col("rank").cast("int"), "word", "share", "week_share", "rise")
+
+
 # --------------------------------------------------------------------------
 # Entry points over a folder of tables
 
@@ -151,11 +172,20 @@ def media_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(spark, short_review_text(t.short_reviews), _vocab(t), ["media_id"])
 
 
-def word_cloud_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
+def _daily_word_counts(spark: SparkSession, t: Tables) -> DataFrame:
     texts = short_review_text(t.short_reviews).where(F.col("ctime").isNotNull()) \
         .withColumn("day", local_day(F.col("ctime")))
-    counts = word_counts(spark, texts, _vocab(t), ["media_id", "day"])
+    return word_counts(spark, texts, _vocab(t), ["media_id", "day"])
+
+
+def word_cloud_trending_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten rising words for each media item and day of short reviews."""
+    # The counts feed the totals and the words: segment once.
+    return trending_words(materialize(_daily_word_counts(spark, Tables(spark, tables_dir))))
+
+
+def word_cloud_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = _daily_word_counts(spark, Tables(spark, tables_dir))
     return top_words(counts, ["media_id", "day"]).select("media_id", "day", "word", "word_num")
 
 

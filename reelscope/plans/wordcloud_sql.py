@@ -91,6 +91,20 @@ WORD_CLOUD_BY_DAY_SQL = (
         "media_id, day")
     + " " + _top(_counts(None, "media_id, day"), "media_id, day", "media_id, day, word, word_num"))
 
+WORD_CLOUD_TRENDING_SQL = f"""WITH {_token_ctes(
+    f"(SELECT media_id, text, {local_date()} AS day FROM {_texts_short()} WHERE ctime IS NOT NULL)", "media_id, day")},
+c AS (SELECT media_id, day, word, count(*) AS n FROM tok GROUP BY ALL),
+d AS (SELECT media_id, day, sum(n) AS n FROM c GROUP BY ALL),
+w AS (SELECT d.media_id, d.day, d.n, sum(p.n) AS week FROM d JOIN d p
+      ON p.media_id = d.media_id AND p.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL),
+s AS (SELECT c.media_id, c.day, c.word, c.n / w.n AS share, coalesce((SELECT sum(p.n) FROM c p
+      WHERE p.media_id = c.media_id AND p.word = c.word AND p.day BETWEEN c.day - 7 AND c.day - 1), 0) / w.week AS week_share
+      FROM c JOIN w USING (media_id, day))
+SELECT media_id, day, CAST(row_number() OVER (PARTITION BY media_id, day ORDER BY rise DESC, word) AS INTEGER) AS rank,
+       word, share, week_share, rise
+FROM (SELECT *, round(share - week_share, 9) AS rise FROM s) WHERE rise > 0 QUALIFY rank <= 10
+"""
+
 REVIEW_TOKENS_SQL = f"""WITH {_token_ctes("(SELECT _id, content AS text FROM short_reviews WHERE content IS NOT NULL)", "_id")}
 SELECT _id, CAST(row_number() OVER (PARTITION BY tid ORDER BY ri, pi, pos) AS INTEGER) AS seq, word
 FROM tok

@@ -5,10 +5,11 @@ repeated deliveries of the same ``_id`` with streaming state, so a file
 delivered twice (for example after a restart) counts once; progress and
 state live in the checkpoint folder, so a restarted query resumes where it
 stopped. The load appends each micro-batch to its day partitions through
-the file sink, whose commit log makes the output exactly-once. Running
+the file sink, whose commit log makes the output exactly-once. Hourly
 counts are written in update mode: each micro-batch writes the keys it
 changed into its own ``batch=N`` folder (rewritten whole on replay), and
-readers take each key's row from the newest batch.
+readers take each key's row from the newest batch. Word counts hold only the
+words of their batch, and readers add them up, so the stream keeps no count.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.ids import decode_media_id
 from reelscope.functions.timecols import local_day
-from reelscope.operators.segment import Vocabulary, build_vocabulary, tokens_column
+from reelscope.operators.segment import MAX_BROADCAST_WORDS, JoinVocabulary, Vocabulary, build_vocabulary
+from reelscope.plans.wordcloud import short_review_text, word_counts
 from reelscope.session import scratch_path
 from reelscope.sources import fs
 from reelscope.sources.tables import SCHEMAS, Tables, table_path
@@ -79,13 +81,28 @@ def start_review_load(stream: DataFrame, output: str, checkpoint: str, available
     return writer.start()
 
 
-def running_word_counts(spark: SparkSession, stream: DataFrame, vocab: Vocabulary) -> DataFrame:
-    rows = (unique_reviews(stream)
-            .select(decode_media_id(F.col("_id"), F.col("review_id")).alias("media_id"), "content")
-            .where(F.col("media_id").isNotNull() & F.col("content").isNotNull()))
-    words = rows.select("media_id", F.explode(tokens_column(spark, vocab, F.col("content")))
-                        .alias("word"))
-    return words.groupBy("media_id", "word").agg(F.count("*").alias("word_num"))
+def start_word_log(stream: DataFrame, vocab: Vocabulary | JoinVocabulary, output: str, checkpoint: str,
+                   available_now: bool = True):
+    """Write the word counts of each micro-batch's new reviews into ``output/batch=N``.
+
+    Batches are segmented like tables, so a lexicon of any size works.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = word_counts(batch.sparkSession, short_review_text(batch), vocab, ["media_id"])
+        counts.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
+
+    writer = unique_reviews(stream).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def read_word_log(spark: SparkSession, output: str) -> DataFrame:
+    """``media_id, word, word_num`` over all batches; no rows before the first one."""
+    schema = "media_id long, word string, word_num long"
+    if not fs.list_dirs(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output).groupBy("media_id", "word").agg(F.sum("word_num").alias("word_num"))
 
 
 def hourly_review_counts(stream: DataFrame) -> DataFrame:
@@ -132,20 +149,23 @@ def streaming_short_review_ingest_job(spark: SparkSession, tables_dir: str,
     q = start_review_load(read_short_review_stream(spark, source_path(spark, tables_dir, "short_reviews")),
                           output, checkpoint)
     q.awaitTermination()
-    return spark.read.parquet(output).select("review_id", "media_id", "comment_detail", "day")
+    schema = "review_id long, media_id long, comment_detail string, day date"
+    if not fs.exists(spark, output):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output)
 
 
 def streaming_media_word_counts_job(spark: SparkSession, tables_dir: str,
-                                    output: str | None = None,
-                                    checkpoint: str | None = None) -> DataFrame:
+                                    output: str | None = None, checkpoint: str | None = None,
+                                    max_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
     t = Tables(spark, tables_dir)
-    vocab = build_vocabulary(t.word_lexicon, t.stop_words)
+    vocab = build_vocabulary(t.word_lexicon, t.stop_words, max_words)
     run = scratch_path(spark, "stream-words")
     output, checkpoint = output or f"{run}/counts", checkpoint or f"{run}/checkpoint"
     stream = read_short_review_stream(spark, source_path(spark, tables_dir, "short_reviews"))
-    q = start_update_log(running_word_counts(spark, stream, vocab), output, checkpoint)
+    q = start_word_log(stream, vocab, output, checkpoint)
     q.awaitTermination()
-    return read_update_log(spark, output, ["media_id", "word"])
+    return read_word_log(spark, output)
 
 
 def streaming_hourly_review_counts_job(spark: SparkSession, tables_dir: str,
