@@ -11,6 +11,7 @@ from __future__ import annotations
 import sys
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ _WINDOW = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _K1, _K2 = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xBF58476D1CE4E5B9)
 FILTER_BITS = 26
+_PIECE = 1 << 14
 SPACE = 32
 
 
@@ -89,12 +91,23 @@ def phrase_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def hash_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
-    """A bitmap with a bit for the low ``bits`` bits of every hash: 8 MB unless stated, whatever the input."""
+    """A bitmap with a bit for the low ``bits`` bits of every hash: 8 MB unless stated, whatever the input.
+
+    Tasks fill pieces of 128 kB, and only these reach the driver.
+    """
     bit = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
-    rows = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits")).toPandas()
+    words = hashes.groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits"))
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        piece = np.zeros(_PIECE, dtype=np.int64)
+        piece[rows["word"].to_numpy() % _PIECE] = rows["bits"]
+        return pd.DataFrame({"number": [rows["word"].iloc[0] // _PIECE], "bits": [piece.tobytes()]})
+
+    pieces = words.groupBy(F.floor(F.col("word") / _PIECE)).applyInPandas(fill, "number long, bits binary").collect()
     bitmap = np.zeros(1 << (bits - 6), dtype=np.uint64)
-    bitmap[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    for number, data in pieces:
+        bitmap[number * _PIECE:(number + 1) * _PIECE] = np.frombuffer(data, np.uint64)
     return bitmap
 
 

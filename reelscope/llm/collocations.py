@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.byte_words import WordHasher, byte_table, hash_filter, mix, passes, phrase_hashes
 from reelscope.llm.common import documents, map_groups
 from reelscope.operators.relational import top_k_per_group
-from reelscope.session import materialize
+from reelscope.session import materialize, scratch_path
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 LEAST_COUNT = 10
@@ -37,7 +37,7 @@ TOP_PHRASES = 2_000
 OVERLAP = 2
 CHUNK_WORDS = 64
 _CHARACTERS = 4_000_000
-_FILTER_BITS = 28
+_FILTER_BITS = 27
 _END = b" \n \n"
 
 
@@ -194,10 +194,14 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP_PHRAS
     Rows without a language count as ``und``; null and empty texts have no
     words. Repeated rows count each time. Ids and other columns play no part.
     """
-    chunks = materialize(chunk_dictionary(docs))
-    counts = materialize(phrase_counts(chunks, frequent_hashes(chunks, least)))
+    # Two passes read the chunks; a compressed table takes less room than a checkpoint.
+    path = scratch_path(docs.sparkSession, "chunks")
+    chunk_dictionary(docs).write.option("compression", "zstd").parquet(path)
+    chunks = docs.sparkSession.read.parquet(path)
+    counts = phrase_counts(chunks, frequent_hashes(chunks, least))
+    counts = materialize(counts.where((F.col("size") == 0) | (F.col("n") >= least)))
     words = counts.where("size = 0").select("lang", "n")
-    known = counts.where((F.col("size") > 0) & (F.col("n") >= least)).withColumnRenamed("n", "a")
+    known = counts.where("size > 0").withColumnRenamed("n", "a")
     phrases = known.where("size > 1")
     loose = phrases.join(inside_longer(phrases), ["lang", "phrase"], "left") \
         .where(F.col("longer").isNull() | (100 * F.col("longer") < 50 * F.col("a"))).drop("longer")
