@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm.common import documents, map_rows, row_id
@@ -29,7 +29,7 @@ from reelscope.session import materialize
 WORDS = 5
 SIMILARITY = 0.8
 TABLES, PICKED = 56, 3
-GROUP_ROWS, GROUP_CHARACTERS = 1_000, 8_000_000
+GROUP_ROWS, GROUP_CHARACTERS = 8_000, 8_000_000
 TASK_CHARACTERS = 4_000_000
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 63, TABLES, dtype=np.uint64) | np.uint64(1)
@@ -191,6 +191,14 @@ def link_to_leader(rows: pd.DataFrame, leader: int, hashes: WordHashes, least: f
     return [(leader, doc_id) for doc_id, text in texts.items() if aligned_similarity(first, text, least) >= least]
 
 
+def rows_by_key(keys: list[np.ndarray]) -> dict[int, np.ndarray]:
+    """For each sketch the numbers of the rows that have it, ascending."""
+    row, key = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.concatenate(keys)
+    order = np.argsort(key, kind="stable")
+    cuts = np.flatnonzero(np.diff(key[order])) + 1
+    return dict(zip(key[order[np.append(0, cuts)]].tolist(), np.split(row[order], cuts)))
+
+
 def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: float) -> list[tuple[int, int]]:
     """Verified links that connect all similar texts of two blocks, or of one block given twice.
 
@@ -198,7 +206,7 @@ def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: flo
     """
     same = a is b
     rows = a if same else pd.concat((a, b))
-    ids, keys = rows["doc_id"].tolist(), np.stack(rows["keys"].tolist())
+    ids, keys = rows["doc_id"].tolist(), [np.asarray(k, dtype=np.int64) for k in rows["keys"]]
     words = [word_hashes(t, hashes) for t in rows["text"]]
     texts = [(w, shingles(w)) for w in words]
     sizes = np.array([len(w) for w in words])
@@ -206,20 +214,24 @@ def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: flo
     numbers = np.unique(np.concatenate([labelled(w) for w in words]), return_inverse=True)[1]
     own = np.zeros(len(numbers), dtype=np.int32)
     label = np.unique(rows["class"], return_inverse=True)[1]
-    links = []
+    sharing, links = rows_by_key(keys), []
     for i in range(len(ids) if same else len(a)):
-        first = i + 1 if same else len(a)
-        common = (keys[first:] == keys[i]).sum(axis=1)
-        hit = np.flatnonzero((common > 0) & (label[first:] != label[i]))
+        near = [sharing[k] for k in keys[i].tolist()]
+        hit, common = np.unique(np.concatenate([r[np.searchsorted(r, i + 1 if same else len(a)):] for r in near]),
+                                return_counts=True)
+        other = label[hit] != label[i]
+        hit, common = hit[other], common[other]
         if not len(hit):
             continue
         # Texts that share too few words in any order need no alignment.
         mine = numbers[starts[i]:starts[i] + sizes[i]]
         own[mine] = 1
-        shared = np.add.reduceat(own[numbers[starts[first]:]], starts[first:] - starts[first])[hit]
+        ends = np.cumsum(sizes[hit])
+        theirs = np.arange(ends[-1]) + np.repeat(starts[hit] - ends + sizes[hit], sizes[hit])
+        shared = np.add.reduceat(own[numbers[theirs]], ends - sizes[hit])
         own[mine] = 0
-        enough = 2 * shared >= least * (sizes[i] + sizes[first + hit])
-        hit = first + hit[enough][np.argsort(-common[hit[enough]], kind="stable")]
+        enough = 2 * shared >= least * (sizes[i] + sizes[hit])
+        hit = hit[enough][np.argsort(-common[enough], kind="stable")]
         while len(hit):
             j, hit = hit[0], hit[1:]
             if aligned_similarity(texts[i], texts[j], least) >= least:
@@ -229,11 +241,11 @@ def link_blocks(a: pd.DataFrame, b: pd.DataFrame, hashes: WordHashes, least: flo
     return links
 
 
-def led(buckets: DataFrame) -> DataFrame:
-    """``doc_id, leader, others``: the smallest id met in any bucket, and those that lead the other buckets."""
+def led(buckets: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id, leader``, the smallest id met in any bucket, and more about the buckets of each document."""
     leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where(F.col("n") > 1)
     return buckets.join(leaders, "key").groupBy("doc_id").agg(
-        F.min("leader").alias("leader"), F.collect_set("leader").alias("others"))
+        F.min("leader").alias("leader"), *more)
 
 
 def parts_of(rows: DataFrame, group: str) -> DataFrame:
@@ -282,11 +294,12 @@ def open_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, least:
     """
     mixed = buckets.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
         .where("low < high").select("key")
-    leaders = materialize(led(buckets.join(mixed, "key", "left_semi")))
+    leaders = materialize(led(buckets.join(mixed, "key", "left_semi"), F.collect_set("leader").alias("others"),
+                              F.collect_set("key").alias("keys")))
     edges = leaders.select("leader", F.explode("others").alias("other")).distinct()
     near = connected_components(edges, "leader", "other").select(F.col("vertex").alias("leader"), "component")
-    rows = members.join(leaders.join(near, "leader", "left").select(
-        "doc_id", F.coalesce("component", "leader").alias("g")), "doc_id")
+    rows = materialize(members.select("doc_id", "size", "class").join(leaders.join(near, "leader", "left").select(
+        "doc_id", "keys", F.coalesce("component", "leader").alias("g")), "doc_id"))
     placed = materialize(
         rows.join(parts_of(rows, "g"), "g").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("s")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("s") - 1)))
@@ -331,9 +344,11 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     leaders = materialize(led(distinct.select("doc_id", F.explode("keys").alias("key"))))
     members = materialize(distinct.join(leaders.select("doc_id"), "doc_id", "left_semi"))
     links = leader_links(members, leaders, texts, least)
-    classes = connected_components(links, "a", "b").select(F.col("vertex").alias("doc_id"), "component")
-    members = materialize(members.join(classes, "doc_id", "left")
-                          .withColumn("class", F.coalesce("component", "doc_id")).drop("component"))
+    # Two steps up from text to leader name most classes; a class named twice only costs comparisons.
+    above = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("up"))
+    top = above.select(F.col("doc_id").alias("up"), F.col("up").alias("top"))
+    members = materialize(members.join(above.join(top, "up", "left"), "doc_id", "left")
+                          .withColumn("class", F.coalesce("top", "up", "doc_id")).drop("top", "up"))
     buckets = members.select("doc_id", "class", F.explode("keys").alias("key"))
     classes = connected_components(links.unionByName(open_links(members, buckets, texts, least)), "a", "b") \
         .select(F.col("vertex").alias("id"), "component")
