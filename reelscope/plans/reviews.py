@@ -13,6 +13,7 @@ before the run, replacing it, so reruns are idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,6 +166,19 @@ def long_rows_by_day(summaries: DataFrame, bodies: DataFrame,
                     "comment_detail", "day"))
 
 
+def latest_bodies(bodies: DataFrame, recrawls: DataFrame) -> DataFrame:
+    """One body per ``_id``: its recrawl fetched last (ties: the highest batch),
+    else the row of ``bodies``.
+
+    A recrawl counts whole, so a text that is null by now replaces an earlier
+    one. Only recrawled bodies are grouped; all others pass by an anti join.
+    """
+    fields = ["review_id", "media_id", "comment_detail"]
+    newest = (recrawls.groupBy("_id").agg(F.max(F.struct("fetched_at", "batch_id", *fields)).alias("b"))
+              .select("_id", *[f"b.{name}" for name in fields]))
+    return bodies.select("_id", *fields).join(recrawls.select("_id"), "_id", "left_anti").unionByName(newest)
+
+
 def short_rows_by_day(reviews: DataFrame,
                       days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     r = reviews.where(F.col("ctime").isNotNull())
@@ -328,38 +342,86 @@ def load_short_reviews(spark: SparkSession, reviews: DataFrame, table: str, loca
     return spark.table(table).where(F.col("day") == F.lit(d - dt.timedelta(days=1)))
 
 
+def _finished_days(spark: SparkSession, markers: str) -> set[dt.date]:
+    """Days that marker folders named ``days=<first>_<last>`` cover."""
+    found = set()
+    for name in fs.list_dirs(spark, markers):
+        ends = [dt.date.fromisoformat(text) for text in name.split("=")[1].split("_")]
+        found |= {ends[0] + dt.timedelta(days=i) for i in range((ends[-1] - ends[0]).days + 1)}
+    return found
+
+
+def fill_day_partitions(spark: SparkSession, rows_between: Callable[[dt.date, dt.date], DataFrame],
+                        location: str, kinds: tuple[str, ...], first_run_date, last_run_date,
+                        days_per_job: int, markers: str) -> list[dt.date]:
+    """Replace the partitions (kind, day) of ``kinds`` that run dates first..last
+    cover with the rows of ``rows_between(first, last)``, restartably.
+
+    Days go in chunks of at most ``days_per_job``, one Spark job each. A marker
+    folder under ``markers`` records each finished chunk; a restart skips its
+    days and resumes at the first unfinished one. Partitions of other kinds and
+    days stay as they are. Returns the days written by this call.
+    """
+    first, last = to_date(first_run_date), to_date(last_run_date)
+    done = _finished_days(spark, markers)
+    days = [first + dt.timedelta(days=i - 1) for i in range((last - first).days + 1)]
+    chunks = []
+    for day in days:
+        if day in done:
+            continue
+        if chunks and len(chunks[-1]) < days_per_job and day - chunks[-1][-1] == dt.timedelta(days=1):
+            chunks[-1].append(day)
+        else:
+            chunks.append([day])
+    present = {(kind, name) for kind in kinds for name in fs.list_dirs(spark, f"{location}/kind={kind}")}
+    for chunk in chunks:
+        rows = rows_between(chunk[0] + dt.timedelta(days=1), chunk[-1] + dt.timedelta(days=1))
+        write_dynamic_partitions(rows, location, ["kind", "day"])
+        old = present & {(kind, f"day={day}") for kind in kinds for day in chunk}
+        if old:
+            # Partitions that an earlier load filled and that have no rows any more.
+            filled = {(r["kind"], f"day={r['day']}") for r in rows.select("kind", "day").distinct().collect()}
+            for kind, name in sorted(old - filled):
+                rows.drop("kind", "day").limit(0).write.mode("overwrite").parquet(f"{location}/kind={kind}/{name}")
+        fs.write_text(spark, f"{markers}/days={chunk[0]}_{chunk[-1]}/_SUCCESS", "")
+    return [day for chunk in chunks for day in chunk]
+
+
 def run_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataFrame,
                         reviews: DataFrame, location: str, first_run_date, last_run_date,
                         days_per_job: int = 7) -> list[dt.date]:
-    """Fill partitions (kind, day) under ``location`` for run dates
-    first..last, restartably.
-
-    Days go in chunks of ``days_per_job``; each chunk is one Spark job that
-    replaces exactly the (kind, day) partitions it produces (dynamic
-    partition overwrite), then records a marker per finished day under
-    ``<location>/_done``. A restart skips days with a marker and resumes at
-    the first unfinished one; rerunning a finished day rewrites the same
-    rows. Returns the days written by this call.
+    """Fill the partitions of both kinds under ``location`` for run dates
+    first..last; finished days are marked under ``<location>/_done``."""
+    return fill_day_partitions(
+        spark, lambda first, last: review_backfill(summaries, bodies, reviews, first, last),
+        location, ("long", "short"), first_run_date, last_run_date, days_per_job, f"{location}/_done")
+
+
+def crawl_fingerprint(recrawls: DataFrame) -> str:
+    """A name for the set of crawled bodies: batches that arrive again or in
+    another order keep it, a body crawled anew changes it."""
+    keys = recrawls.select("_id", "batch_id").distinct()
+    row = keys.agg(F.hex(F.bit_xor(F.xxhash64("_id", "batch_id"))).alias("mix"), F.count("*").alias("n")).first()
+    return f"{row['n']}-{row['mix'] or 0}"
+
+
+def run_long_review_backfill(spark: SparkSession, summaries: DataFrame, bodies: DataFrame,
+                             recrawls: DataFrame, location: str, first_run_date, last_run_date,
+                             days_per_job: int = 7) -> list[dt.date]:
+    """Replace the long-review partitions under ``location`` for run dates
+    first..last with the newest crawled bodies.
+
+    Finished days are marked per set of crawled bodies: a restart resumes at
+    the first unfinished day, and new crawls start over at the first day.
     """
-    first, last = to_date(first_run_date), to_date(last_run_date)
-    done = set(fs.list_dirs(spark, f"{location}/_done"))
-    todo = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in todo if f"day={d - dt.timedelta(days=1)}" not in done]
-    written = []
-    for i in range(0, len(todo), days_per_job):
-        chunk = todo[i:i + days_per_job]
-        wanted = [d - dt.timedelta(days=1) for d in chunk]
-        rows = (review_backfill(summaries, bodies, reviews, chunk[0], chunk[-1])
-                .where(F.col("day").isin(wanted)))
-        for folder in (f"{location}/kind={kind}/day={day}" for kind in ("long", "short") for day in wanted):
-            if fs.exists(spark, folder):
-                # An unfinished run left rows here that the input may no longer hold.
-                rows.drop("kind", "day").limit(0).write.mode("overwrite").parquet(folder)
-        write_dynamic_partitions(rows, location, ["kind", "day"])
-        for day in wanted:
-            fs.write_text(spark, f"{location}/_done/day={day}/_SUCCESS", "")
-            written.append(day)
-    return written
+    newest = latest_bodies(bodies, recrawls)
+
+    def rows_between(first: dt.date, last: dt.date) -> DataFrame:
+        days = (first - dt.timedelta(days=1), last - dt.timedelta(days=1))
+        return long_rows_by_day(summaries, newest, days).select(F.lit("long").alias("kind"), "*")
+
+    return fill_day_partitions(spark, rows_between, location, ("long",), first_run_date, last_run_date,
+                               days_per_job, f"{location}/_done_long/{crawl_fingerprint(recrawls)}")
 
 
 def publish_review_partition(spark: SparkSession, reviews: DataFrame, day, path: str) -> DataFrame:
@@ -462,29 +524,61 @@ def review_partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFra
     return review_partition_counts(t.review_summaries, t.review_bodies, t.short_reviews)
 
 
-def review_backfill_job(spark: SparkSession, tables_dir: str, first_run_date=None,
-                        last_run_date=None, location: str | None = None,
-                        days_per_job: int = 366) -> DataFrame:
-    """Fill the day partitions at ``location`` (a new folder by default) and read
-    them back. By default the run dates cover every local day present."""
-    t = Tables(spark, tables_dir)
+def _run_dates(ctimes: DataFrame, first_run_date=None, last_run_date=None) -> tuple[dt.date, dt.date] | None:
+    """First and last run date; by default they cover every local day of
+    ``ctimes``. None if it has no time to take them from."""
     if first_run_date is None or last_run_date is None:
-        both = t.short_reviews.select("ctime").unionByName(t.review_summaries.select("ctime"))
-        row = both.agg(F.min("ctime").alias("lo"), F.max("ctime").alias("hi")).first()
+        row = ctimes.agg(F.min("ctime").alias("lo"), F.max("ctime").alias("hi")).first()
         if row["lo"] is None:
-            return review_backfill(t.review_summaries, t.review_bodies, t.short_reviews, local_today(), local_today())
+            return None
         base = dt.date(1970, 1, 1)
         first_run_date = first_run_date or base + dt.timedelta(days=(row["lo"] + 28800) // 86400 + 1)
         last_run_date = last_run_date or base + dt.timedelta(days=(row["hi"] + 28800) // 86400 + 1)
-    location = location or scratch_path(spark, "review_backfill")
-    run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews, location,
-                        first_run_date, last_run_date, days_per_job)
+    return to_date(first_run_date), to_date(last_run_date)
+
+
+def read_loaded_reviews(spark: SparkSession, location: str, first_run_date: dt.date,
+                        last_run_date: dt.date) -> DataFrame:
+    """The partitions under ``location`` that run dates first..last cover."""
     schema = T.StructType([T.StructField("kind", T.StringType()), *LOAD_SCHEMA])
-    days = F.col("day").between(to_date(first_run_date) - dt.timedelta(days=1),
-                                to_date(last_run_date) - dt.timedelta(days=1))
+    days = F.col("day").between(first_run_date - dt.timedelta(days=1), last_run_date - dt.timedelta(days=1))
     return spark.read.schema(schema).parquet(location).select(*schema.names).where(days)
 
 
+def review_backfill_job(spark: SparkSession, tables_dir: str, first_run_date=None,
+                        last_run_date=None, location: str | None = None,
+                        days_per_job: int = 366) -> DataFrame:
+    """Fill the day partitions at ``location`` (a new folder by default) and read
+    them back. By default the run dates cover every local day present."""
+    t = Tables(spark, tables_dir)
+    dates = _run_dates(t.short_reviews.select("ctime").unionByName(t.review_summaries.select("ctime")),
+                       first_run_date, last_run_date)
+    if dates is None:
+        return review_backfill(t.review_summaries, t.review_bodies, t.short_reviews, local_today(), local_today())
+    location = location or scratch_path(spark, "review_backfill")
+    run_review_backfill(spark, t.review_summaries, t.review_bodies, t.short_reviews, location, *dates, days_per_job)
+    return read_loaded_reviews(spark, location, *dates)
+
+
+def review_backfill_long_only_job(spark: SparkSession, tables_dir: str, first_run_date=None,
+                                  last_run_date=None, location: str | None = None,
+                                  days_per_job: int = 366) -> DataFrame:
+    """Load the long reviews again after bodies were crawled anew, and read them back.
+
+    ``location`` is the folder that ``review_backfill`` fills (a new one by
+    default); its short reviews stay as loaded. By default the run dates cover
+    every local day that has a summary.
+    """
+    t = Tables(spark, tables_dir)
+    dates = _run_dates(t.review_summaries, first_run_date, last_run_date)
+    if dates is None:
+        return spark.createDataFrame([], LOAD_SCHEMA)
+    location = location or scratch_path(spark, "long_review_backfill")
+    run_long_review_backfill(spark, t.review_summaries, t.review_bodies, t.body_recrawls, location, *dates,
+                             days_per_job)
+    return read_loaded_reviews(spark, location, *dates).where("kind = 'long'").drop("kind")
+
+
 def export_review_partition_job(spark: SparkSession, tables_dir: str, day=None,
                                 path: str | None = None) -> DataFrame:
     """Publish one local day of short reviews; the last complete day by default."""

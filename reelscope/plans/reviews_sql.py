@@ -110,6 +110,22 @@ SELECT 'short' AS kind, review_id, {decoded_media_id()} AS media_id, content AS
 FROM short_reviews, r WHERE ctime IS NOT NULL AND {local_date()} BETWEEN r.lo AND r.hi
 """
 
+REVIEW_BACKFILL_LONG_ONLY_SQL = f"""
+WITH newest AS (
+  SELECT _id, review_id, media_id, comment_detail FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY fetched_at DESC, batch_id DESC) AS n
+    FROM body_recrawls) WHERE n = 1),
+bodies AS (
+  SELECT * FROM newest
+  UNION ALL
+  SELECT _id, review_id, media_id, comment_detail FROM review_bodies
+  WHERE _id NOT IN (SELECT _id FROM newest))
+SELECT b.review_id, {parsed_id('b.media_id')} AS media_id, b.comment_detail, s.day
+FROM bodies b
+JOIN (SELECT DISTINCT {parsed_id('_id')} AS k, {local_date()} AS day
+      FROM review_summaries WHERE ctime IS NOT NULL) s ON s.k = {parsed_id('b._id')}
+"""
+
 EXPORT_REVIEW_PARTITION_SQL = f"""
 WITH d AS (SELECT {_run_day('short_reviews')} - 1 AS day_n)
 SELECT review_id, {decoded_media_id()} AS media_id, content AS comment_detail,

@@ -22,6 +22,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "review_summaries": _schema(("_id", S), ("ctime", I), ("fetched_at", TS)),
     "review_bodies": _schema(("_id", S), ("review_id", L), ("media_id", S),
                              ("comment_detail", S)),
+    "body_recrawls": _schema(("_id", S), ("batch_id", L), ("review_id", L), ("media_id", S),
+                             ("comment_detail", S), ("fetched_at", TS)),
     "short_reviews": _schema(("_id", S), ("review_id", L), ("ctime", I), ("content", S),
                              ("fetched_at", TS)),
     "review_scores": _schema(("review_id", L), ("kind", S), ("media_id", L), ("mid", L),

@@ -67,6 +67,45 @@ def test_backfill_resumes_and_matches_one_pass(spark, tmp_path):
                                        loc, first, last) == []
 
 
+def _bodies(spark, rows):
+    return spark.createDataFrame(rows, "_id string, review_id long, media_id string, comment_detail string")
+
+
+def _recrawls(spark, rows):
+    return spark.createDataFrame(rows, "_id string, batch_id long, review_id long, media_id string, "
+                                       "comment_detail string, fetched_at timestamp")
+
+
+def test_long_backfill_takes_newest_bodies_and_leaves_short_reviews(spark, tmp_path):
+    # All texts and times are made up for this test.
+    noon = 1_780_286_400  # 2026-06-01 12:00 in UTC+8
+    summaries = spark.createDataFrame([("1", noon), ("2", noon), ("3", noon + 86_400)], "_id string, ctime int")
+    bodies = _bodies(spark, [("1", 1, "7", "first"), ("2", 2, "7", "kept"), ("3", 3, "8", "next day")])
+    shorts = spark.createDataFrame([("79", 9, noon, "short")], "_id string, review_id long, ctime int, content string")
+    dates, loc = (dt.date(2026, 6, 2), dt.date(2026, 6, 3)), str(tmp_path / "loads")
+    reviews.run_review_backfill(spark, summaries, bodies, shorts, loc, *dates)
+    short_files = sorted(os.listdir(f"{loc}/kind=short/day=2026-06-01"))
+    t1, t2 = dt.datetime(2026, 6, 5), dt.datetime(2026, 6, 6)
+    crawls = [("1", 5, 1, "7", "old", t1), ("1", 4, 1, "7", "tie", t2), ("1", 6, 1, "7", None, t2),
+              ("3", 4, 3, None, "no media", t1)]
+
+    def texts():
+        rows = reviews.read_loaded_reviews(spark, loc, *dates).where("kind = 'long'").collect()
+        return sorted((r["day"].day, r["review_id"], r["media_id"], r["comment_detail"]) for r in rows)
+
+    expected = [(1, 1, 7, None), (1, 2, 7, "kept"), (2, 3, None, "no media")]
+    run = lambda rows, s=summaries: reviews.run_long_review_backfill(
+        spark, s, bodies, _recrawls(spark, rows), loc, *dates, days_per_job=1)
+    assert run(crawls) == [dt.date(2026, 6, 1), dt.date(2026, 6, 2)] and texts() == expected
+    # The same batches again, in another order: nothing is left to do.
+    assert run(crawls[::-1] + crawls[:2]) == [] and texts() == expected
+    # A new crawl starts over; a day that lost its only summary is emptied.
+    newer = crawls + [("2", 7, 2, "7", "edited", t2)]
+    assert len(run(newer, summaries.where("_id < '3'"))) == 2
+    assert texts() == [(1, 1, 7, None), (1, 2, 7, "edited")]
+    assert sorted(os.listdir(f"{loc}/kind=short/day=2026-06-01")) == short_files
+
+
 def test_upsert_is_order_independent_and_idempotent(spark, tmp_path):
     t = _tables(spark, "sf0.001")
     batch = t.short_reviews
