@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from reelscope.plans import (backtest, catalog, ratings, recommendations, review_scores, reviews, tags,
-                             wordcloud)
+from reelscope.plans import (backtest, catalog, cloud_refresh, ratings, recommendations, review_scores,
+                             reviews, tags, wordcloud)
 from reelscope.streaming import reviews as streaming
 
-_MODULES = (reviews, catalog, wordcloud, tags, ratings, backtest, recommendations, review_scores, streaming)
+_MODULES = (reviews, catalog, wordcloud, cloud_refresh, tags, ratings, backtest, recommendations, review_scores, streaming)
 
 JOBS = {name[: -len("_job")]: fn
         for module in _MODULES for name, fn in sorted(vars(module).items())

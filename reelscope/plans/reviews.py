@@ -353,17 +353,18 @@ def _finished_days(spark: SparkSession, markers: str) -> set[dt.date]:
 
 def fill_day_partitions(spark: SparkSession, rows_between: Callable[[dt.date, dt.date], DataFrame],
                         location: str, kinds: tuple[str, ...], first_run_date, last_run_date,
-                        days_per_job: int, markers: str) -> list[dt.date]:
+                        days_per_job: int, markers: str | None = None) -> list[dt.date]:
     """Replace the partitions (kind, day) of ``kinds`` that run dates first..last
     cover with the rows of ``rows_between(first, last)``, restartably.
 
     Days go in chunks of at most ``days_per_job``, one Spark job each. A marker
     folder under ``markers`` records each finished chunk; a restart skips its
-    days and resumes at the first unfinished one. Partitions of other kinds and
-    days stay as they are. Returns the days written by this call.
+    days and resumes at the first unfinished one. Without ``markers`` every day
+    is written again. Partitions of other kinds and days stay as they are.
+    Returns the days written by this call.
     """
     first, last = to_date(first_run_date), to_date(last_run_date)
-    done = _finished_days(spark, markers)
+    done = _finished_days(spark, markers) if markers else set()
     days = [first + dt.timedelta(days=i - 1) for i in range((last - first).days + 1)]
     chunks = []
     for day in days:
@@ -383,7 +384,8 @@ def fill_day_partitions(spark: SparkSession, rows_between: Callable[[dt.date, dt
             filled = {(r["kind"], f"day={r['day']}") for r in rows.select("kind", "day").distinct().collect()}
             for kind, name in sorted(old - filled):
                 rows.drop("kind", "day").limit(0).write.mode("overwrite").parquet(f"{location}/kind={kind}/{name}")
-        fs.write_text(spark, f"{markers}/days={chunk[0]}_{chunk[-1]}/_SUCCESS", "")
+        if markers:
+            fs.write_text(spark, f"{markers}/days={chunk[0]}_{chunk[-1]}/_SUCCESS", "")
     return [day for chunk in chunks for day in chunk]
 
 
@@ -524,7 +526,7 @@ def review_partition_counts_job(spark: SparkSession, tables_dir: str) -> DataFra
     return review_partition_counts(t.review_summaries, t.review_bodies, t.short_reviews)
 
 
-def _run_dates(ctimes: DataFrame, first_run_date=None, last_run_date=None) -> tuple[dt.date, dt.date] | None:
+def covering_run_dates(ctimes: DataFrame, first_run_date=None, last_run_date=None) -> tuple[dt.date, dt.date] | None:
     """First and last run date; by default they cover every local day of
     ``ctimes``. None if it has no time to take them from."""
     if first_run_date is None or last_run_date is None:
@@ -551,7 +553,7 @@ def review_backfill_job(spark: SparkSession, tables_dir: str, first_run_date=Non
     """Fill the day partitions at ``location`` (a new folder by default) and read
     them back. By default the run dates cover every local day present."""
     t = Tables(spark, tables_dir)
-    dates = _run_dates(t.short_reviews.select("ctime").unionByName(t.review_summaries.select("ctime")),
+    dates = covering_run_dates(t.short_reviews.select("ctime").unionByName(t.review_summaries.select("ctime")),
                        first_run_date, last_run_date)
     if dates is None:
         return review_backfill(t.review_summaries, t.review_bodies, t.short_reviews, local_today(), local_today())
@@ -570,7 +572,7 @@ def review_backfill_long_only_job(spark: SparkSession, tables_dir: str, first_ru
     every local day that has a summary.
     """
     t = Tables(spark, tables_dir)
-    dates = _run_dates(t.review_summaries, first_run_date, last_run_date)
+    dates = covering_run_dates(t.review_summaries, first_run_date, last_run_date)
     if dates is None:
         return spark.createDataFrame([], LOAD_SCHEMA)
     location = location or scratch_path(spark, "long_review_backfill")

@@ -91,6 +91,24 @@ WORD_CLOUD_BY_DAY_SQL = (
         "media_id, day")
     + " " + _top(_counts(None, "media_id, day"), "media_id, day", "media_id, day, word, word_num"))
 
+_LOADED = f"""(SELECT 'short' AS kind, {local_date()} AS day, {decoded_media_id()} AS media_id, content AS text
+  FROM short_reviews WHERE ctime IS NOT NULL
+  UNION ALL
+  SELECT 'long', s.day, {parsed_id('b.media_id')}, b.comment_detail FROM review_bodies b
+  JOIN (SELECT {parsed_id('_id')} AS k, min({local_date()}) AS day FROM review_summaries
+        WHERE ctime IS NOT NULL GROUP BY 1) s ON s.k = {parsed_id('b._id')})"""
+_CLOUD = "QUALIFY row_number() OVER (PARTITION BY kind, media_id ORDER BY sum(n) DESC, word) <= 10"
+
+WORD_CLOUD_REFRESH_SQL = f"""WITH {_token_ctes(
+    f"(SELECT * FROM {_LOADED} WHERE media_id IS NOT NULL AND text IS NOT NULL)", "kind, day, media_id")},
+c AS (SELECT kind, day, media_id, word, count(*) AS n FROM tok GROUP BY ALL),
+d AS (SELECT max(day) - 1 AS day FROM {_LOADED}),
+old AS (SELECT kind, media_id, word FROM c WHERE day < (SELECT day FROM d) GROUP BY kind, media_id, word {_CLOUD}),
+new AS (SELECT kind, media_id, word FROM c WHERE day <= (SELECT day FROM d) GROUP BY kind, media_id, word {_CLOUD})
+SELECT *, 'added' AS change FROM (FROM new EXCEPT FROM old)
+UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new)
+"""
+
 WORD_CLOUD_TRENDING_SQL = f"""WITH {_token_ctes(
     f"(SELECT media_id, text, {local_date()} AS day FROM {_texts_short()} WHERE ctime IS NOT NULL)", "media_id, day")},
 c AS (SELECT media_id, day, word, count(*) AS n FROM tok GROUP BY ALL),

@@ -110,6 +110,14 @@ def new_table(spark: SparkSession, name: str) -> tuple[str, str]:
     return path.rsplit("/", 1)[1].replace("-", "_"), path
 
 
+def replace_table(df: DataFrame, table: str, path: str) -> DataFrame:
+    """Replace the rows of ``table``, which is created at ``path`` unless it exists."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(df.schema)}) USING parquet LOCATION '{path}'")
+    insert_overwrite(spark, df, table)
+    return spark.table(table)
+
+
 def insert_overwrite(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Replace a catalog table's rows with ``df`` (columns matched by position)."""
     df.write.insertInto(table, overwrite=True)
