@@ -78,3 +78,19 @@ def chinese_numeral(digits: Column) -> Column:
                    F.lit(None).cast("string"))
             .when(stripped == "0", F.lit("零"))
             .otherwise(text))
+
+
+def numeral_value(numeral: Column) -> Column:
+    """The number 0 to 9999 that ASCII digits or a standard Chinese numeral stand
+    for; null for any other text."""
+    digits = F.regexp_replace(numeral, r"^0+(?=[0-9])", "")
+
+    def part(pattern: str) -> Column:
+        digit = F.translate(F.regexp_extract(numeral, pattern, 1), CHINESE_DIGITS, "0123456789")
+        return F.when(digit == "", 0).otherwise(digit.try_cast("int"))
+
+    one = f"([{CHINESE_DIGITS}])"
+    tens = F.when(F.startswith(numeral, F.lit("十")), 1).otherwise(part(one + "十"))
+    value = part(one + "千") * 1000 + part(one + "百") * 100 + tens * 10 + part(one + "$")
+    return F.when(F.regexp_like(digits, F.lit("^[0-9]{1,4}$")), digits.try_cast("int")) \
+        .when(chinese_numeral(value.cast("string")) == numeral, value)

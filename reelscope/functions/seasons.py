@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.functions.numerals import chinese_numeral, numeral_steps
+from reelscope.functions.numerals import CHINESE_DIGITS, chinese_numeral, numeral_steps, numeral_value
 
 # 第, one or more Han characters, 季 (greedy, so the longest match), and
 # 第, ASCII digits, 季.
@@ -74,6 +74,15 @@ def number_markers(title: Column) -> Column:
         text, marker(n), marker(F.coalesce(chinese_numeral(n), n))))
 
 
+def season_marker(title: Column) -> Column:
+    """``text, number`` of the first ``第<number>季`` whose number is 0 to 9999, in
+    ASCII digits or as a standard Chinese numeral; null when there is none."""
+    numerals = F.regexp_extract_all(title, F.lit(f"第([0-9]+|[{CHINESE_DIGITS}十百千]+)季"), 1)
+    markers = F.transform(numerals, lambda n: F.struct(F.concat(F.lit("第"), n, F.lit("季")).alias("text"),
+                                                       numeral_value(n).alias("number")))
+    return F.get(F.filter(markers, lambda m: m["number"].isNotNull()), F.lit(0))
+
+
 def has_marker(col: Column) -> Column:
     return F.regexp_like(col, F.lit(HAN_MARKER)) | F.regexp_like(col, F.lit(DIGIT_MARKER))
 

@@ -14,3 +14,13 @@ SELECT media_id, window_start, CAST(count(*) AS BIGINT) AS reviews FROM (
   FROM (SELECT DISTINCT ON (_id) * FROM short_reviews) WHERE ctime IS NOT NULL)
 WHERE media_id IS NOT NULL GROUP BY 1, 2
 """
+
+STREAMING_REVIEW_EDITS_SQL = """WITH v AS (
+  SELECT _id, NULL AS batch_id, NULL AS fetched_at, comment_detail AS text, 0 AS again FROM review_bodies
+  UNION SELECT _id, batch_id, fetched_at, comment_detail, 1 FROM body_recrawls),
+o AS (SELECT *, lag(text) OVER w AS before, row_number() OVER w AS place FROM v
+      WINDOW w AS (PARTITION BY _id ORDER BY again, fetched_at, batch_id))
+SELECT _id, batch_id, fetched_at,
+       CASE WHEN place = 1 THEN 'new' WHEN text IS NULL THEN 'withdrawn' WHEN before IS NULL THEN 'restored'
+            WHEN starts_with(text, before) THEN 'extended' ELSE 'rewritten' END AS change
+FROM o WHERE again = 1 AND (place = 1 OR text IS DISTINCT FROM before)"""
