@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable
 
@@ -67,14 +68,29 @@ def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[..., Itera
     return map_groups(df, schema, each, 1)
 
 
+def first_by_hash(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each group, or all of a smaller one: those whose hash
+    of ``key`` is below a bound that follows from the group's size.
+
+    The sizes, one row for each group, are broadcast, so ``group`` must be a
+    label with few values. A row without a group is left out.
+    """
+    sizes = df.groupBy(group).agg(F.count("*").alias("_rows"))
+    share = F.xxhash64(key) / 2.0**64 + 0.5
+    return df.alias("rows").join(F.broadcast(sizes.alias("sizes")), group) \
+        .where(share * F.col("sizes._rows") <= rows).select("rows.*")
+
+
 def sample_per_group(df: DataFrame, group: str, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of each group, the same ones on every run.
 
-    Rows are ordered by a hash of ``key``; Spark keeps only the first
-    ``limit`` of a group in each task before it shuffles.
+    The rows with the smallest hashes of ``key`` are taken. Only few more than
+    ``limit`` of a group are ranked, however many rows and tasks there are.
     """
     order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
-    return df.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
+    # Ten standard deviations above the limit.
+    near = first_by_hash(df, group, key, limit + 10 * math.isqrt(limit) + 100)
+    return near.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
 
 
 # Executors get the helpers by value and need no copy of the package.

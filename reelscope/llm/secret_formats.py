@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm.common import documents, map_groups, map_rows, sample_per_group
+from reelscope.session import materialize
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -221,7 +222,8 @@ def learn_formats(credentials: DataFrame, limit: int = TRAINING_VALUES) -> list[
     ``credentials`` has the columns ``kind`` and ``value``. Kinds without
     values get no automaton.
     """
-    rows = sample_per_group(credentials.select("kind", "value").distinct(), "kind", "value", limit).collect()
+    distinct = materialize(credentials.select("kind", "value").distinct())
+    rows = sample_per_group(distinct, "kind", "value", limit).collect()
     values: dict[str, list[str]] = {}
     for kind, value in sorted((r["kind"], r["value"]) for r in rows):
         values.setdefault(kind, []).append(value)
