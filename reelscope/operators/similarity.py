@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.operators.relational import top_k_per_group
+from reelscope.operators.sparse_blocks import best_pairs, block_products, sufficient_pairs
 from reelscope.session import materialize
 
 # Rows of one term that a single join group may hold before the term is split.
@@ -139,6 +140,22 @@ def top_neighbours(pairs: DataFrame, k: int = 10, digits: int = 9) -> DataFrame:
     return top_k_per_group(pairs, ["id_a"], order, k, rank_col="rank")
 
 
+def closest_items(vectors: DataFrame, id_col: str, term_col: str, weight_col: str, k: int = 10) -> DataFrame:
+    """``(id_a, id_b, cos, rank)``: as ``top_neighbours`` of all ``sparse_cosine_pairs``,
+    but only the best pairs of each two blocks of items leave their task. Ids are numbers."""
+    unit = materialize(normalise(vectors, id_col, term_col, weight_col).withColumn("_least", F.lit(0.0)))
+    return top_neighbours(block_products(unit, best_pairs(k), True).withColumnRenamed("total", "cos"), k)
+
+
+def pairs_sharing_terms(rows: DataFrame, id_col: str, term_col: str, least_col: str) -> DataFrame:
+    """``(id_a, id_b)``, ``id_a < id_b``, that share at least as many terms as the
+    ``least_col`` of both asks for. Rows are distinct, ids are numbers."""
+    entries = rows.select(F.col(id_col).alias("_id"), F.col(term_col).alias("_term"), F.lit(1.0).alias("_w"),
+                          F.col(least_col).alias("_least"))
+    return block_products(entries, sufficient_pairs, False) \
+        .select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
+
+
 def dense_cosine_pairs(vectors: DataFrame, id_col: str, vec_col: str,
                        min_score: float = 0.0, block_rows: int = 2_000,
                        num_blocks: int | None = None) -> DataFrame:

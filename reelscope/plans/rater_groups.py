@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.timecols import local_day
 from reelscope.operators.graph import connected_components
 from reelscope.operators.relational import require_columns
-from reelscope.operators.similarity import pairs_in_groups
+from reelscope.operators.similarity import pairs_sharing_terms
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
 
@@ -43,20 +43,19 @@ def agreed_items(scores: DataFrame, min_items: int = MIN_ITEMS, min_share: float
     """``id_a, id_b, media_id``: the items on which linked users agree, ``id_a < id_b``.
 
     Users who share ``need`` marks still share one after each leaves out the
-    ``need - 1`` with most holders, so only the other marks are searched for
-    pairs. This keeps popular items out of the search, not out of the result.
+    ``need - 1`` with most holders. Users without such a mark in common with
+    anyone stay out of the search. Of the others, only pairs that share enough
+    marks are written down, however many hold a popular one.
     """
     marks = materialize(shared_marks(scores, min_items, min_share))
     rare = marks.where(F.col("place") <= F.col("marks") - F.col("need") + 1)
-    found = pairs_in_groups(rare, "mark", "mid", ["items", "need", "marks"]) \
-        .where(F.greatest("a_need", "b_need") <= F.least("a_items", "b_items", "a_marks", "b_marks")) \
-        .withColumn("need", F.greatest("a_need", "b_need")).drop("mark").distinct()
-    # The marks of the user who has fewer are looked up among those of the other.
-    fewer = F.col("a_marks") <= F.col("b_marks")
-    tried = found.select("id_a", "id_b", "need", F.when(fewer, F.col("id_a")).otherwise(F.col("id_b")).alias("mid"),
-                         F.when(fewer, F.col("id_b")).otherwise(F.col("id_a")).alias("other"))
-    own = marks.select("mid", "mark")
-    both = tried.join(own, "mid").join(own.withColumnRenamed("mid", "other"), ["other", "mark"])
+    met = rare.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    users = rare.join(met, "mark", "left_semi").select("mid").distinct()
+    own = materialize(marks.join(users, "mid", "left_semi").select("mid", "mark", "need"))
+    found = pairs_sharing_terms(own, "mid", "mark", "need")
+    a = own.select(F.col("mid").alias("id_a"), "mark", F.col("need").alias("a_need"))
+    b = own.select(F.col("mid").alias("id_b"), "mark", F.col("need").alias("b_need"))
+    both = found.join(a, "id_a").join(b, ["id_b", "mark"]).withColumn("need", F.greatest("a_need", "b_need"))
     agreed = materialize(both.select("id_a", "id_b", "need", "mark.media_id").distinct())
     linked = agreed.groupBy("id_a", "id_b", "need").agg(F.count("*").alias("n")).where("n >= need")
     return agreed.join(linked, ["id_a", "id_b"], "left_semi").select("id_a", "id_b", "media_id")
