@@ -17,7 +17,7 @@ from reelscope.functions.text import code_points, is_blank
 from reelscope.functions.timecols import local_day
 from reelscope.operators.relational import top_k_per_group
 from reelscope.operators.segment import Vocabulary, build_vocabulary, explode_tokens
-from reelscope.operators.similarity import sparse_cosine_pairs, top_neighbours
+from reelscope.operators.similarity import closest_items
 from reelscope.plans.reviews import short_rows_by_day
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
@@ -69,8 +69,7 @@ def media_term_weights(counts: DataFrame) -> DataFrame:
 def similar_media_by_review_words(counts: DataFrame, k: int = 10) -> DataFrame:
     # The counts feed N, the document frequencies and the weights: segment once.
     counts = materialize(counts)
-    pairs = sparse_cosine_pairs(media_term_weights(counts), "media_id", "word", "weight")
-    return top_neighbours(pairs, k).select(
+    return closest_items(media_term_weights(counts), "media_id", "word", "weight", k).select(
         F.col("id_a").alias("media_id"), F.col("rank").cast("int"),
         F.col("id_b").alias("compare_media_id"), F.col("cos").alias("cos_sim"))
 
