@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelscope.operators.indexing import dense_index
 from reelscope.operators.relational import top_k
-from reelscope.operators.similarity import dense_cosine_pairs, sparse_cosine_pairs, top_neighbours
+from reelscope.operators.similarity import closest_items, dense_cosine_pairs
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
 from reelscope.sources.warehouse import cluster_by_key, publish
@@ -59,8 +59,7 @@ def item_rating_neighbors(ratings: DataFrame, k: int = 10) -> DataFrame:
     """Top-k items by cosine of user-rating vectors (a user's value for an
     item is the mean of their distinct scores for it)."""
     values = ratings.groupBy("media_id", "mid").agg(F.avg("score").alias("value"))
-    pairs = sparse_cosine_pairs(values, "media_id", "mid", "value")
-    return top_neighbours(pairs, k).select(
+    return closest_items(values, "media_id", "mid", "value", k).select(
         F.col("id_a").alias("media_id"), F.col("rank").cast("int"),
         F.col("id_b").alias("compare_media_id"), F.col("cos").alias("cos_sim"))
 
