@@ -11,8 +11,8 @@ pronouns, particles and interjections).
 
 The lexicon and stop words are fixed-size reference tables. They are read
 once on the driver, checked against a size bound and broadcast; the
-segmentation itself runs in an Arrow-batched pandas UDF, one pass per text
-with set lookups, and returns the kept tokens in text order. A lexicon
+segmentation itself runs on Arrow batches, one pass per text with set
+lookups, and returns the kept tokens in text order. A lexicon
 above the bound is never collected: batch jobs then cut by joins instead
 (``segment_join``), with the same result.
 """
@@ -20,11 +20,12 @@ above the bound is never collected: batch jobs then cut by joins instead
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +37,8 @@ DROPPED_POS = ("w", "ns", "r", "u", "e")
 EXTRA_STOP_WORDS = ("r", "n")
 # Upper bound on lexicon and stop-word rows that may be broadcast.
 MAX_BROADCAST_WORDS = 2_000_000
+# Texts whose tokens a task holds at the same time.
+TEXTS_AT_ONCE = 100
 
 _HAN = r"\p{Han}"
 # A Han run, or a run of other letters and digits.
@@ -81,7 +84,7 @@ def build_vocabulary(lexicon: DataFrame, stop_words: DataFrame,
 
 
 def cut_text(text: str, vocab: Vocabulary, runs_pattern) -> list[str]:
-    """Kept tokens of one text, in order (the per-text helper of the UDF)."""
+    """Kept tokens of one text, in order (the per-text helper of ``cut_batches``)."""
     words, lengths, drop = vocab.words, vocab.lengths, vocab.drop
     out = []
     for m in runs_pattern.finditer(text):
@@ -133,21 +136,27 @@ def _runs_pattern():
     return _COMPILED["runs"]
 
 
-def tokens_column(spark: SparkSession, vocab: Vocabulary, text: Column) -> Column:
-    """``array<string>`` of the kept tokens of ``text`` (null text: null)."""
-    if isinstance(vocab, JoinVocabulary):
-        raise ValueError("per-row token columns need a broadcast lexicon; the lexicon exceeds "
-                         "the broadcast bound (batch jobs segment by joins instead)")
-    # Broadcast plain containers: they unpickle without this package.
-    shared = spark.sparkContext.broadcast((vocab.words, vocab.lengths, vocab.drop))
+def cut_batches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The batches with ``_tokens`` in place of their last column, the text.
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment(texts: pd.Series) -> pd.Series:
-        v = Vocabulary(*shared.value)
-        pattern = _runs_pattern()
-        return texts.map(lambda s: None if s is None else cut_text(s, v, pattern))
+    ``TEXTS_AT_ONCE`` texts are cut and their tokens handed on before the next
+    are taken, so the memory of a task does not grow with the rows it gets.
+    """
+    pattern = _runs_pattern()
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            *keep, texts = batch.slice(start, TEXTS_AT_ONCE).columns
+            tokens = pa.array([cut_text(text, vocab, pattern) for text in texts.to_pylist()], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([*keep, tokens], [*batch.schema.names[:-1], "_tokens"])
 
-    return segment(text)
+
+def token_rows(spark: SparkSession, df: DataFrame, text_col: str, vocab: Vocabulary, keep: list[str]) -> DataFrame:
+    """``keep`` and ``_tokens``, the ``array<string>`` of the kept tokens of each text; texts are not null."""
+    # Broadcast plain containers: they unpickle without this package.
+    shared = spark.sparkContext.broadcast((vocab.words, vocab.lengths, vocab.drop))
+    rows = df.select(*keep, F.col(text_col).alias("_text"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("_tokens", T.ArrayType(T.StringType()))])
+    return rows.mapInArrow(lambda batches: cut_batches(batches, Vocabulary(*shared.value)), schema)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -170,8 +179,7 @@ def explode_tokens(spark: SparkSession, df: DataFrame, text_col: str, vocab: Voc
         from reelscope.operators.segment_join import explode_tokens_by_join
         return explode_tokens_by_join(df, text_col, vocab.lexicon, vocab.stop_words, keep,
                                       with_position)
-    toks = spread(df.where(F.col(text_col).isNotNull())) \
-        .select(*keep, tokens_column(spark, vocab, F.col(text_col)).alias("_tokens"))
+    toks = token_rows(spark, spread(df.where(F.col(text_col).isNotNull())), text_col, vocab, keep)
     if with_position:
         return toks.select(*keep, F.posexplode("_tokens").alias("_pos", "word")) \
             .select(*keep, (F.col("_pos") + 1).cast("int").alias("seq"), "word")

@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reelscope.operators import segment
 from reelscope.plans.catalog import site_id_crosswalk
 from reelscope.plans.wordcloud import trending_words, word_cloud_trending_job
 from reelscope.streaming import reviews as streaming
@@ -53,3 +55,11 @@ def test_stream_without_reviews(spark, sf0001, tmp_path):
     assert loaded.columns == ["review_id", "media_id", "comment_detail", "day"] and loaded.count() == 0
     assert streaming.streaming_media_word_counts_job(spark, str(tmp_path)).count() == 0
     assert word_cloud_trending_job(spark, str(tmp_path)).where(F.col("rank") > 0).count() == 0
+
+
+def test_tokens_are_handed_on_before_all_texts_are_cut():
+    vocab = segment.Vocabulary(frozenset(), (), frozenset())
+    rows = pa.record_batch({"id": list(range(1_050)), "text": [f"word{i} x" for i in range(1_050)]})
+    parts = list(segment.cut_batches(iter([rows]), vocab))
+    assert max(p.num_rows for p in parts) <= segment.TEXTS_AT_ONCE
+    assert [r for p in parts for r in p.to_pylist()] == [{"id": i, "_tokens": [f"word{i}"]} for i in range(1_050)]
