@@ -20,12 +20,12 @@ above the bound is never collected: batch jobs then cut by joins instead
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Iterator
 
-import pyarrow as pa
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,27 +136,29 @@ def _runs_pattern():
     return _COMPILED["runs"]
 
 
-def cut_batches(batches: Iterator[pa.RecordBatch], vocab: Vocabulary) -> Iterator[pa.RecordBatch]:
-    """The batches with ``_tokens`` in place of their last column, the text.
+def cut_batches(batches: Iterator[pd.Series], vocab: Vocabulary) -> Iterator[pd.Series]:
+    """The kept tokens of every text (null text: null).
 
     ``TEXTS_AT_ONCE`` texts are cut and their tokens handed on before the next
     are taken, so the memory of a task does not grow with the rows it gets.
     """
     pattern = _runs_pattern()
-    for batch in batches:
-        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            *keep, texts = batch.slice(start, TEXTS_AT_ONCE).columns
-            tokens = pa.array([cut_text(text, vocab, pattern) for text in texts.to_pylist()], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([*keep, tokens], [*batch.schema.names[:-1], "_tokens"])
+    for texts in batches:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield texts.iloc[start:start + TEXTS_AT_ONCE].map(
+                lambda s: None if s is None else cut_text(s, vocab, pattern))
 
 
-def token_rows(spark: SparkSession, df: DataFrame, text_col: str, vocab: Vocabulary, keep: list[str]) -> DataFrame:
-    """``keep`` and ``_tokens``, the ``array<string>`` of the kept tokens of each text; texts are not null."""
+def tokens_column(spark: SparkSession, vocab: Vocabulary, text: Column) -> Column:
+    """``array<string>`` of the kept tokens of ``text`` (null text: null)."""
     # Broadcast plain containers: they unpickle without this package.
     shared = spark.sparkContext.broadcast((vocab.words, vocab.lengths, vocab.drop))
-    rows = df.select(*keep, F.col(text_col).alias("_text"))
-    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("_tokens", T.ArrayType(T.StringType()))])
-    return rows.mapInArrow(lambda batches: cut_batches(batches, Vocabulary(*shared.value)), schema)
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from cut_batches(batches, Vocabulary(*shared.value))
+
+    return segment(text)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -179,7 +181,8 @@ def explode_tokens(spark: SparkSession, df: DataFrame, text_col: str, vocab: Voc
         from reelscope.operators.segment_join import explode_tokens_by_join
         return explode_tokens_by_join(df, text_col, vocab.lexicon, vocab.stop_words, keep,
                                       with_position)
-    toks = token_rows(spark, spread(df.where(F.col(text_col).isNotNull())), text_col, vocab, keep)
+    toks = spread(df.where(F.col(text_col).isNotNull())) \
+        .select(*keep, tokens_column(spark, vocab, F.col(text_col)).alias("_tokens"))
     if with_position:
         return toks.select(*keep, F.posexplode("_tokens").alias("_pos", "word")) \
             .select(*keep, (F.col("_pos") + 1).cast("int").alias("seq"), "word")

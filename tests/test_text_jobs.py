@@ -1,7 +1,7 @@
 import datetime as dt
 import os
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import functions as F
 
 from reelscope.operators import segment
@@ -59,7 +59,6 @@ def test_stream_without_reviews(spark, sf0001, tmp_path):
 
 def test_tokens_are_handed_on_before_all_texts_are_cut():
     vocab = segment.Vocabulary(frozenset(), (), frozenset())
-    rows = pa.record_batch({"id": list(range(1_050)), "text": [f"word{i} x" for i in range(1_050)]})
-    parts = list(segment.cut_batches(iter([rows]), vocab))
-    assert max(p.num_rows for p in parts) <= segment.TEXTS_AT_ONCE
-    assert [r for p in parts for r in p.to_pylist()] == [{"id": i, "_tokens": [f"word{i}"]} for i in range(1_050)]
+    parts = list(segment.cut_batches(iter([pd.Series([f"word{i} x" for i in range(1_050)])]), vocab))
+    assert max(map(len, parts)) <= segment.TEXTS_AT_ONCE
+    assert [tokens for p in parts for tokens in p] == [[f"word{i}"] for i in range(1_050)]
