@@ -7,27 +7,31 @@ read once, weighted by its frequency. Two neighbours share the two tokens of
 the trigger: phrases that start there count in the later chunk only, and all
 others lie within one chunk.
 
-A phrase of three words is only as frequent as the two pairs in it. So a first
-pass over the chunks sums hashes of words and pairs, and a second pass counts
-phrases by their text where every part passed. The hashes that pass travel as
-a bitmap of fixed size, which lets some rare phrases through but stops no
-frequent one.
+Most phrases are rare, and their texts would fill the disks. So a first pass
+over the chunks sums short hashes of all phrases, packed into arrays, and a
+second pass counts by text only the phrases whose hash is frequent. The hashes
+that pass travel as a bitmap of fixed size, which lets some rare phrases
+through but stops no frequent one.
 """
 
 from __future__ import annotations
 
 import sys
+import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.llm.byte_words import WordHasher, byte_table, hash_filter, mix, passes, phrase_hashes
-from reelscope.llm.common import documents, map_groups
+from reelscope.llm.common import documents, map_groups, row_groups
 from reelscope.operators.relational import top_k_per_group
 from reelscope.session import materialize, scratch_path
 
@@ -38,6 +42,16 @@ OVERLAP = 2
 CHUNK_WORDS = 64
 _CHARACTERS = 4_000_000
 _FILTER_BITS = 27
+PHRASE_WORDS = (1, 2, 3)
+# Phrases are summed by the low 32 bits of their hash, their slot. A packed row holds
+# 16 blocks of 2^16 neighbouring slots, so two bytes tell a slot's place in its block.
+_BLOCK_BITS, _ROW_BLOCKS = 16, 16
+_ROWS = 1 << 32 - _BLOCK_BITS - 4
+# Phrases that a task sums before it hands them on.
+_HELD_PHRASES = 6_000_000
+_HELD_TEXTS = 1_500_000
+# Parts of a language that phrases are dealt into: one for so many chunks.
+_LEAST_PARTS, _PART_CHUNKS = 64, 400_000
 _END = b" \n \n"
 
 
@@ -104,50 +118,136 @@ class Phrases:
         np.add.at(counts, number, self.weights[places])
         return values, places[at], counts
 
-    def text(self, place: int, n: int) -> str:
-        return b" ".join(self.data[self.starts[place]:self.ends[place + n - 1]].split()).decode()
+    def text(self, place: int, n: int) -> bytes:
+        return b" ".join(self.data[self.starts[place]:self.ends[place + n - 1]].split())
 
 
-def frequent_hashes(chunks: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the hashes of words and pairs that occur often enough."""
-    def start():
-        hasher = WordHasher()
+def sum_slots(keys: np.ndarray, most: int) -> np.ndarray:
+    """Sorted keys with one entry for each slot. A key is a slot above a 32-bit count, which stops at ``most``."""
+    keys = np.sort(keys)
+    slots = keys >> np.uint64(32)
+    starts = np.flatnonzero(np.concatenate(([True], slots[1:] != slots[:-1])))
+    counts = np.minimum(np.add.reduceat(keys & np.uint64(0xFFFFFFFF), starts), np.uint64(most))
+    return slots[starts] << np.uint64(32) | counts
 
-        def work(rows):
-            phrases = Phrases(rows, hasher)
-            found = [phrases.summed(phrases.starting(n), n) for n in (1, 2)]
-            return zip(np.concatenate([f[0] for f in found]).view(np.int64).tolist(),
-                       np.concatenate([f[2] for f in found]).tolist())
-        return work
 
-    sums = map_groups(chunks, "hash long, n long", start, _CHARACTERS).groupBy("hash").agg(F.sum("n").alias("n"))
-    return hash_filter(sums.where(F.col("n") >= least), "hash", _FILTER_BITS)
+def pack_slots(keys: np.ndarray, most: int) -> pa.RecordBatch:
+    """``part, sizes, places, counts``: summed keys as arrays, a row for every 16 blocks of slots."""
+    blocks = (keys >> np.uint64(32 + _BLOCK_BITS)).astype(np.int64)
+    sizes = np.bincount(blocks, minlength=_ROWS * _ROW_BLOCKS).astype(np.uint32).reshape(_ROWS, _ROW_BLOCKS)
+    ends = np.cumsum(sizes.sum(axis=1, dtype=np.int64))
+    places = (keys >> np.uint64(32)).astype(np.uint16)
+    counts = (keys & np.uint64(0xFFFFFFFF)).astype(np.min_scalar_type(most))
+    parts = np.flatnonzero(sizes.any(axis=1))
+    cut = [slice(ends[p - 1] if p else 0, ends[p]) for p in parts]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int32()), pa.array([sizes[p].tobytes() for p in parts], pa.binary()),
+         pa.array([places[c].tobytes() for c in cut], pa.binary()),
+         pa.array([counts[c].tobytes() for c in cut], pa.binary())], names=["part", "sizes", "places", "counts"])
 
 
-def phrase_counts(chunks: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``lang, phrase, size, n`` of the phrases whose parts pass; size 0 holds all words of a language."""
-    def start():
-        hasher = WordHasher()
+def frequent_slots(rows: pd.DataFrame, least: int) -> np.ndarray:
+    """The slots of one part whose counts in all packed rows add up to ``least``."""
+    totals = np.zeros(_ROW_BLOCKS << _BLOCK_BITS, dtype=np.int64)
+    for sizes, places, counts in zip(rows["sizes"], rows["places"], rows["counts"]):
+        block = np.repeat(np.arange(_ROW_BLOCKS) << _BLOCK_BITS, np.frombuffer(sizes, np.uint32))
+        totals[block + np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.min_scalar_type(least))
+    return np.flatnonzero(totals >= least) + int(rows["part"].iloc[0]) * len(totals)
 
-        def work(rows):
-            phrases, out = Phrases(rows, hasher), []
-            pair = passes(frequent, phrase_hashes(phrases.hashes, 2))
-            for n in (1, 2, 3):
+
+def frequent_hashes(chunks: DataFrame, least: int) -> np.ndarray:
+    """Bitmap of the hashes of phrases that occur often enough."""
+    def add_up(batches):
+        hasher, held = WordHasher(), []
+        for rows in chain.from_iterable(row_groups(batch, _CHARACTERS) for batch in batches):
+            phrases = Phrases(rows, hasher)
+            weights = np.minimum(phrases.weights, least).astype(np.uint64)
+            for n in PHRASE_WORDS:
                 places = phrases.starting(n)
-                if n == 1:
-                    totals = np.bincount(phrases.chunk[places], phrases.weights[places], len(rows))
-                    out += [(lang, "", 0, int(x)) for lang, x in zip(phrases.langs, totals) if x]
-                    places = places[passes(frequent, phrases.hashes[places])]
-                else:
-                    places = places[pair[places] & (pair[places + n - 2])]
-                _, at, counts = phrases.summed(places, n)
-                out += [(phrases.langs[phrases.chunk[i]], phrases.text(i, n), n, x)
-                        for i, x in zip(at.tolist(), counts.tolist())]
-            return out
-        return work
+                held.append(phrase_hashes(phrases.hashes, n)[places] << np.uint64(32) | weights[places])
+            if sum(map(len, held)) > _HELD_PHRASES:
+                held = [sum_slots(np.concatenate(held), least)]
+                if len(held[0]) > _HELD_PHRASES // 2:
+                    yield pack_slots(held.pop(), least)
+        if sum(map(len, held)):
+            yield pack_slots(sum_slots(np.concatenate(held), least), least)
+
+    def fill(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"hash": frequent_slots(rows, least)})
+
+    packed = chunks.mapInArrow(add_up, "part int, sizes binary, places binary, counts binary")
+    return hash_filter(packed.groupBy("part").applyInPandas(fill, "hash long"), "hash", _FILTER_BITS)
+
+
+def add_up_phrases(tables: list[pa.Table]) -> pa.Table:
+    """``lang, part, phrase, n`` with one row for each phrase."""
+    keys = ["lang", "part", "phrase"]
+    return pa.concat_tables(tables).group_by(keys).aggregate([("n", "sum")]).select([*keys, "n_sum"]) \
+        .rename_columns([*keys, "n"])
+
+
+def pack_phrases(table: pa.Table) -> pa.RecordBatch:
+    """``lang, part, phrases, counts``: a row for each language and part, with its phrases sorted and compressed."""
+    table = table.sort_by([(c, "ascending") for c in ("lang", "part", "phrase")]).combine_chunks()
+    langs = table["lang"].combine_chunks().dictionary_encode()
+    part, n = table["part"].to_numpy(), table["n"].to_numpy()
+    code = langs.indices.to_numpy()
+    starts = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (code[1:] != code[:-1]))))
+    ends = np.append(starts[1:], len(part))
+    texts = [zlib.compress(b"\n".join(table["phrase"][s:e].to_pylist()), 1) for s, e in zip(starts, ends)]
+    return pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(code[starts])), pa.array(part[starts], pa.int32()), pa.array(texts, pa.binary()),
+         pa.array([zlib.compress(n[s:e].tobytes(), 1) for s, e in zip(starts, ends)], pa.binary())],
+        names=["lang", "part", "phrases", "counts"])
 
-    return map_groups(chunks, "lang string, phrase string, size int, n long", start, _CHARACTERS) \
-        .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+
+def phrase_counts(chunks: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``lang, phrase, size, n`` of the phrases that pass; size 0 holds all words of a language.
+
+    Common phrases stand in the chunks of every task. Each task sums its own
+    and sends them sorted and compressed, in parts that follow from their hash.
+    """
+    parts = max(_LEAST_PARTS, chunks.count() // _PART_CHUNKS)
+
+    def found(rows, hasher):
+        phrases = Phrases(rows, hasher)
+        words = phrases.starting(1)
+        totals = np.bincount(phrases.chunk[words], phrases.weights[words], len(rows)).astype(np.int64)
+        yield pa.table({"lang": phrases.langs, "part": np.zeros(len(rows), np.int32),
+                        "phrase": pa.array([b""] * len(rows), pa.binary()), "n": totals})
+        for n in PHRASE_WORDS:
+            places = phrases.starting(n)
+            places = places[passes(frequent, phrase_hashes(phrases.hashes, n)[places])]
+            values, at, counts = phrases.summed(places, n)
+            yield pa.table({"lang": pa.array([phrases.langs[i] for i in phrases.chunk[at].tolist()], pa.string()),
+                            "part": (values >> np.uint64(32)).astype(np.int64).astype(np.int32) % parts,
+                            "phrase": pa.array([phrases.text(i, n) for i in at.tolist()], pa.binary()), "n": counts})
+
+    def count(batches):
+        hasher, held = WordHasher(), []
+        for rows in chain.from_iterable(row_groups(batch, _CHARACTERS) for batch in batches):
+            held += found(rows, hasher)
+            if sum(map(len, held)) > _HELD_TEXTS:
+                held = [add_up_phrases(held)]
+                if len(held[0]) > _HELD_TEXTS // 2:
+                    yield pack_phrases(held.pop())
+        if held:
+            yield pack_phrases(add_up_phrases(held))
+
+    def unpack(packed: pa.Table) -> pa.Table:
+        tables = []
+        for row in packed.to_pylist():
+            texts = zlib.decompress(row["phrases"]).split(b"\n")
+            tables.append(pa.table({"phrase": pa.array(texts, pa.binary()),
+                                    "n": np.frombuffer(zlib.decompress(row["counts"]), np.int64)}))
+        sums = pa.concat_tables(tables).group_by("phrase").aggregate([("n", "sum")])
+        return pa.table({"lang": pa.array([packed["lang"][0].as_py()] * len(sums), pa.string()),
+                         "phrase": sums["phrase"].cast(pa.string()), "n": sums["n_sum"]})
+
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return chunks.mapInArrow(count, "lang string, part int, phrases binary, counts binary").groupBy("lang", "part") \
+        .applyInArrow(unpack, "lang string, phrase string, n long").select("lang", "phrase", size.alias("size"), "n") \
+        .where("size > 0 or n > 0")
 
 
 def cuts(phrases: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +29,17 @@ def id_remainder(divisor: int, column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string")) % divisor
 
 
+def row_groups(batch: pa.RecordBatch, characters: int) -> Iterator[list[tuple]]:
+    """The rows of a batch in groups of about ``characters`` characters of text, or one longer row."""
+    group, held = [], 0
+    for i in range(batch.num_rows):
+        group.append(tuple(c[i].as_py() for c in batch.columns))
+        held += sum(len(x) for x in group[-1] if isinstance(x, (str, bytes)))
+        if held >= characters or i == batch.num_rows - 1:
+            yield group
+            group, held = [], 0
+
+
 def map_groups(df: DataFrame, schema: str, start: Callable[[], Callable[[list[tuple]], Iterable[tuple]]],
                characters: int) -> DataFrame:
     """Apply Python to small groups of rows without leaving Arrow batches.
@@ -45,13 +56,9 @@ def map_groups(df: DataFrame, schema: str, start: Callable[[], Callable[[list[tu
     def run(batches):
         work = start()
         for batch in batches:
-            out, group, held = [], [], 0
-            for i in range(batch.num_rows):
-                group.append(tuple(c[i].as_py() for c in batch.columns))
-                held += sum(len(x) for x in group[-1] if isinstance(x, (str, bytes)))
-                if held >= characters or i == batch.num_rows - 1:
-                    out += work(group)
-                    group, held = [], 0
+            out = []
+            for group in row_groups(batch, characters):
+                out += work(group)
             columns = list(zip(*out)) if out else [()] * len(arrow)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)

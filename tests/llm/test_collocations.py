@@ -2,10 +2,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from reelscope.llm.byte_words import WordHasher, byte_table
-from reelscope.llm.collocations import BREAKS, collocations, parse
+from reelscope.llm.collocations import (BREAKS, chunk_dictionary, collocations, frequent_hashes, frequent_slots,
+                                        pack_slots, parse, phrase_counts, sum_slots)
 
 CAPITALS = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -73,3 +76,25 @@ def test_chunks_overlap_by_two_tokens_and_follow_the_content():
     assert [w.decode() for c in chunks for w in c[:-2]] == words
     moved = {bytes(c) for c in parse(" ".join(words[500:]).encode().translate(table), hasher)}
     assert len({b" ".join(c) for c in chunks} - moved) < 60
+
+
+def test_rare_phrases_do_not_travel_as_text(spark):
+    """All words and pairs are frequent here, but most phrases of three words are not."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    rows = [("en", " ".join(rng.choices(words, k=200))) for _ in range(100)]
+    chunks = chunk_dictionary(spark.createDataFrame(rows, "lang string, text string")).localCheckpoint()
+    found = phrase_counts(chunks, frequent_hashes(chunks, 10))
+    assert found.where("size = 2 and n >= 10").count() > 800
+    assert found.where("size = 3 and n < 10").count() < 100
+
+
+def test_packed_counts_add_up():
+    rng = np.random.default_rng(6)
+    for least in (3, 300):
+        slots = rng.choice(rng.integers(0, 1 << 32, 500), 40 * least).astype(np.uint64)
+        slots[:2 * least] = 7
+        batches = [pack_slots(sum_slots(part << np.uint64(32) | np.uint64(1), least), least).to_pandas()
+                   for part in np.array_split(slots, 4)]
+        found = {slot for _, rows in pd.concat(batches).groupby("part") for slot in frequent_slots(rows, least).tolist()}
+        assert found == {s for s, n in Counter(slots.tolist()).items() if n >= least}
