@@ -9,17 +9,18 @@ becoming its own join group, so no task sees more than a bounded number
 of rows whatever the skew.
 
 Dense vectors (item factors) are compared in blocks: items are hashed to
-blocks, each pair of blocks meets once in a grouped pandas function that
-multiplies two normalised matrices with NumPy.
+blocks, and the task of each block multiplies it with all others, as
+normalised matrices in NumPy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelscope.operators.relational import top_k_per_group
 from reelscope.operators.sparse_blocks import best_pairs, block_products, sufficient_pairs
@@ -27,6 +28,8 @@ from reelscope.session import materialize
 
 # Rows of one term that a single join group may hold before the term is split.
 HOT_TERM_ROWS = 2_000
+# Dense vectors in a block.
+DENSE_BLOCK_ROWS = 250
 
 
 def normalise(vectors: DataFrame, id_col: str, term_col: str, weight_col: str) -> DataFrame:
@@ -156,53 +159,52 @@ def pairs_sharing_terms(rows: DataFrame, id_col: str, term_col: str, least_col:
         .select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
 
 
+def dense_blocks(items: int, block_rows: int = DENSE_BLOCK_ROWS) -> int:
+    """How many blocks ``items`` dense vectors are dealt into."""
+    return max(1, -(-items // block_rows))
+
+
 def dense_cosine_pairs(vectors: DataFrame, id_col: str, vec_col: str,
-                       min_score: float = 0.0, block_rows: int = 2_000,
+                       min_score: float = 0.0, block_rows: int = DENSE_BLOCK_ROWS,
                        num_blocks: int | None = None) -> DataFrame:
     """``(id_a, id_b, cos)`` in both directions for all pairs of dense
     vectors with cosine above ``min_score``.
 
-    Items are hashed into B blocks (B from the item count and
-    ``block_rows``); every unordered block pair (i, j) is one group holding
-    about ``2 * block_rows`` vectors, so memory per task is bounded and the
-    B(B+1)/2 groups spread over the cluster.
+    Items are hashed into B blocks (B from the item count and ``block_rows``).
+    Partition i holds block i and is handed all blocks one after another, so
+    a task multiplies two blocks at a time. All pairs of an ``id_a`` come out
+    in one partition, the same as after ``repartition(B, id_a)``: the pairs,
+    which are many more than the vectors, need not be shuffled to be stored
+    by ``id_a``.
     """
     if num_blocks is None:
-        n = vectors.count()
-        num_blocks = max(1, -(-n // block_rows))
-    nb = int(num_blocks)
-    base = vectors.select(F.col(id_col).cast("long").alias("_id"),
-                          F.col(vec_col).cast("array<double>").alias("_v"))
-    base = base.withColumn("_k", F.pmod(F.xxhash64("_id"), F.lit(nb)).cast("int"))
-    fan = base.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(nb - 1)))) \
-        .withColumn("_g1", F.least("_k", "_j")).withColumn("_g2", F.greatest("_k", "_j"))
-    schema = T.StructType([T.StructField("id_a", T.LongType()), T.StructField("id_b", T.LongType()),
-                           T.StructField("cos", T.DoubleType())])
+        num_blocks = dense_blocks(vectors.count(), block_rows)
+    base = vectors.select(F.col(id_col).cast("long").alias("_id"), F.col(vec_col).alias("_v")) \
+        .withColumn("_k", F.pmod(F.hash("_id"), F.lit(num_blocks)))
+    blocks = base.groupBy("_k").agg(F.collect_list(F.struct("_id", "_v")).alias("_rows")) \
+        .select("_k", F.col("_rows._id").alias("_ids"), F.flatten("_rows._v").alias("_values"))
+    # Blocks without items get copies too, but have nothing to multiply them with.
+    fan = blocks.withColumn("_to", F.explode(F.sequence(F.lit(0), F.lit(num_blocks - 1)))) \
+        .repartitionById(num_blocks, F.col("_to")).sortWithinPartitions("_to", F.col("_k") != F.col("_to"))
     threshold = float(min_score)
 
-    def multiply(pdf: pd.DataFrame) -> pd.DataFrame:
-        g1, g2 = int(pdf["_g1"].iloc[0]), int(pdf["_g2"].iloc[0])
-        left = pdf[pdf["_k"] == g1]
-        right = pdf[pdf["_k"] == g2]
-        if g1 == g2:
-            right = left
-        if left.empty or right.empty:
-            return pd.DataFrame({"id_a": [], "id_b": [], "cos": []})
-        A = np.vstack(left["_v"].to_numpy()).astype(np.float64)
-        B = np.vstack(right["_v"].to_numpy()).astype(np.float64)
-        na, nb_ = np.linalg.norm(A, axis=1), np.linalg.norm(B, axis=1)
-        A = np.divide(A, na[:, None], out=np.zeros_like(A), where=na[:, None] > 0)
-        B = np.divide(B, nb_[:, None], out=np.zeros_like(B), where=nb_[:, None] > 0)
-        S = A @ B.T
-        ia, ib = left["_id"].to_numpy(), right["_id"].to_numpy()
-        r, c = np.nonzero(S > threshold)
-        keep = ia[r] != ib[c]
-        r, c = r[keep], c[keep]
-        out_a, out_b, out_s = ia[r], ib[c], S[r, c]
-        if g1 != g2:
-            out_a, out_b = np.concatenate([out_a, out_b]), np.concatenate([out_b, out_a])
-            out_s = np.concatenate([out_s, out_s])
-        return pd.DataFrame({"id_a": out_a.astype(np.int64), "id_b": out_b.astype(np.int64),
-                             "cos": out_s})
-
-    return fan.groupBy("_g1", "_g2").applyInPandas(multiply, schema)
+    def unit_rows(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(row["_ids"], dtype=np.int64)
+        x = np.array(row["_values"], dtype=np.float64).reshape(len(ids), -1)
+        norms = np.linalg.norm(x, axis=1)[:, None]
+        return ids, np.divide(x, norms, out=np.zeros_like(x), where=norms > 0)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(batch.num_rows)):
+            ids, x = unit_rows(row)
+            if row["_k"] == row["_to"]:
+                own, own_ids, own_x = row["_to"], ids, x
+            if own != row["_to"]:
+                continue
+            cos = own_x @ x.T
+            r, c = np.nonzero((cos > threshold) & (own_ids[:, None] != ids))
+            yield pa.RecordBatch.from_arrays([pa.array(own_ids[r]), pa.array(ids[c]), pa.array(cos[r, c])],
+                                             names=["id_a", "id_b", "cos"])
+
+    return fan.mapInArrow(multiply, "id_a long, id_b long, cos double")

@@ -17,7 +17,7 @@ from reelscope.operators.relational import top_k
 from reelscope.operators.similarity import closest_items, dense_cosine_pairs
 from reelscope.session import materialize
 from reelscope.sources.tables import Tables
-from reelscope.sources.warehouse import cluster_by_key, publish
+from reelscope.sources.warehouse import publish
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -166,11 +166,13 @@ def als_item_factors(ratings: DataFrame, seed: int = SEED) -> DataFrame:
         .select("media_id", "features")
 
 
-def similar_by_ratings(ratings: DataFrame, seed: int = SEED) -> DataFrame:
+def similar_by_ratings(ratings: DataFrame, seed: int = SEED, partitions: int | None = None) -> DataFrame:
     """Both directions of item pairs with positive cosine of item factors,
-    compared block by block (no all-pairs join)."""
+    compared block by block (no all-pairs join).
+
+    The pairs are partitioned by ``media_id``, as after ``repartition(partitions, "media_id")``."""
     factors = als_item_factors(ratings, seed)
-    pairs = dense_cosine_pairs(factors, "media_id", "features", min_score=0.0)
+    pairs = dense_cosine_pairs(factors, "media_id", "features", min_score=0.0, num_blocks=partitions)
     return pairs.select(F.col("id_a").alias("media_id"), F.col("id_b").alias("compare_media_id"),
                         F.col("cos").alias("cos_sim"))
 
@@ -266,8 +268,7 @@ def als_item_factors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_by_ratings_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Publish the pairs at ``path``, clustered by ``media_id``."""
-    pairs = similar_by_ratings(_ratings(spark, tables_dir))
-    return publish(cluster_by_key(pairs, "media_id"), path, "similar_by_ratings")
+    return publish(similar_by_ratings(_ratings(spark, tables_dir)), path, "similar_by_ratings")
 
 
 def als_user_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,6 +64,13 @@ def test_dense_cosine_blocks_match_brute_force(spark):
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
 
 
+def test_dense_pairs_of_an_item_stay_in_one_partition(spark):
+    df = spark.createDataFrame([(i, [float(i % 7) - 3, float(i % 5), 1.0]) for i in range(200)], "id long, v array<double>")
+    pairs = dense_cosine_pairs(df, "id", "v", num_blocks=8).withColumn("at", F.spark_partition_id())
+    places = pairs.groupBy("id_a").agg(F.count_distinct("at").alias("n"))
+    assert places.count() == 200 and places.where("n > 1").isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_near_duplicates_match_brute_force(spark, folder):
     path = os.path.join(data_root(), folder)
