@@ -2,6 +2,7 @@
 
 import random
 
+from reelscope.operators.similarity import dense_cosine_pairs
 from reelscope.plans import recommendations
 
 
@@ -45,3 +46,12 @@ def test_nothing_to_learn_from(spark, tmp_path):
     items = spark.createDataFrame([(1, None), (2, ",")], "id long, metadata string")
     assert recommendations.publish_rating_pairs(spark, scores, "no_ratings_test", str(tmp_path / "r"), 2).isEmpty()
     assert recommendations.publish_tag_pairs(spark, items, "no_tags_test", str(tmp_path / "t"), 2).isEmpty()
+
+
+def test_rating_pairs_are_stored_without_a_shuffle_of_pairs(spark, tmp_path):
+    vectors = spark.createDataFrame([(i, [float(i % 7) - 3, float(i % 5), 1.0]) for i in range(200)],
+                                    "id long, v array<double>")
+    pairs = dense_cosine_pairs(vectors, "id", "v", num_blocks=8)
+    recommendations.publish_pair_table(spark, pairs, "pairs_in_place_test", str(tmp_path / "pairs"), 8, True)
+    files = [f.name.split("_")[-1].split(".")[0] for f in (tmp_path / "pairs").glob("*.parquet")]
+    assert len(files) == len(set(files)) == 8
