@@ -84,10 +84,13 @@ def train(labelled: DataFrame, weights: dict[int, float] | None = None) -> tuple
     for label, w in zip(labels.astype(int), words):
         seen[label, np.unique(w)] += 1
     n = np.bincount(labels.astype(int))
-    both = seen.sum(axis=0) / n.sum()
+    found = np.flatnonzero(seen[1])
+    clean, toxic = seen[:, found]
+    both = (clean + toxic) / n.sum()
     spread = np.sqrt(np.maximum(both * (1 - both), 1e-12) * (1 / n[0] + 1 / n[1]))
-    kept = np.flatnonzero((seen[1] / n[1] - seen[0] / n[0]) / spread >= LEAST_EVIDENCE)
-    column = np.full(BUCKETS, -1)
+    kept = found[(toxic / n[1] - clean / n[0]) / spread >= LEAST_EVIDENCE]
+    del seen
+    column = np.full(BUCKETS, -1, dtype=np.int32)
     column[kept] = np.arange(len(kept))
     document = np.repeat(np.arange(len(rows)), [len(s) for s in sizes])
     sentence = np.repeat(np.arange(len(document)), np.concatenate(sizes))

@@ -14,3 +14,21 @@ def test_long_chain_is_one_component(spark):
 
 def test_no_edges(spark):
     assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_few_edges_need_few_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "97")
+    spark.sparkContext.setJobGroup("few-edges", "")
+    try:
+        edges = spark.createDataFrame([(i, i + 1) for i in range(40)], "src long, dst long")
+        assert {r["component"] for r in connected_components(edges).collect()} == {0}
+        tracker = spark.sparkContext.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup("few-edges") for s in tracker.getJobInfo(job).stageIds}
+        tasks = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # Only the shuffles that bring the edges together use all partitions, not those of every round.
+    assert sum(tasks) < 5 * 97
