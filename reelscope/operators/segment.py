@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,14 +150,25 @@ def cut_batches(batches: Iterator[pd.Series], vocab: Vocabulary) -> Iterator[pd.
                 lambda s: None if s is None else cut_text(s, vocab, pattern))
 
 
+def few_texts(batches: Iterator[pa.Array]) -> Iterator[pd.Series]:
+    """The texts of Arrow batches as Python strings, ``TEXTS_AT_ONCE`` at a time.
+
+    A batch may hold ten thousand long reviews, so it is never held as strings as a whole.
+    """
+    for texts in batches:
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            yield texts.slice(start, TEXTS_AT_ONCE).to_pandas()
+
+
 def tokens_column(spark: SparkSession, vocab: Vocabulary, text: Column) -> Column:
     """``array<string>`` of the kept tokens of ``text`` (null text: null)."""
     # Broadcast plain containers: they unpickle without this package.
     shared = spark.sparkContext.broadcast((vocab.words, vocab.lengths, vocab.drop))
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        yield from cut_batches(batches, Vocabulary(*shared.value))
+    @F.arrow_udf(T.ArrayType(T.StringType()))
+    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for tokens in cut_batches(few_texts(batches), Vocabulary(*shared.value)):
+            yield pa.array(tokens, pa.list_(pa.string()))
 
     return segment(text)
 

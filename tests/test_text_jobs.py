@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from reelscope.operators import segment
@@ -62,3 +63,10 @@ def test_tokens_are_handed_on_before_all_texts_are_cut():
     parts = list(segment.cut_batches(iter([pd.Series([f"word{i} x" for i in range(1_050)])]), vocab))
     assert max(map(len, parts)) <= segment.TEXTS_AT_ONCE
     assert [tokens for p in parts for tokens in p] == [[f"word{i}"] for i in range(1_050)]
+
+
+def test_batches_become_strings_in_small_parts():
+    texts = [f"word{i}" if i % 7 else None for i in range(1_050)]
+    parts = list(segment.few_texts(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert max(map(len, parts)) <= segment.TEXTS_AT_ONCE
+    assert [text for part in parts for text in part] == texts
