@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.timecols import local_midnight_ms, to_date
-from reelscope.operators.relational import top_k, top_k_per_group
+from reelscope.operators.best_items import best_by_factors, best_by_neighbours
+from reelscope.operators.relational import top_k
 from reelscope.plans.ratings import fit_als, indexed_ratings, item_rating_neighbors
 from reelscope.plans.reviews import latest_local_day
 from reelscope.session import materialize
@@ -27,8 +28,6 @@ from reelscope.sources.tables import Tables
 METHODS = ("popular", "neighbours", "factors")
 TEST_DAYS = 7
 TOP_ITEMS = 10
-# Users are grouped by how many items they rated; each group's bound is this many times the one before.
-GROUP_GROWTH = 4
 
 
 def later_targets(rated: DataFrame, history: DataFrame, since: int) -> DataFrame:
@@ -64,34 +63,17 @@ def recommend_neighbours(own: DataFrame, ratings: DataFrame, popular: DataFrame,
     Each own item adds the cosine of its closest ``neighbours``. Users whose
     items have too few get the most popular items after them.
     """
-    close = item_rating_neighbors(ratings, neighbours)
-    alike = own.join(close, "media_id").groupBy("mid", F.col("compare_media_id").alias("media_id")) \
-        .agg(F.round(F.sum("cos_sim"), 9).alias("score")).join(own, ["mid", "media_id"], "left_anti")
-    found = alike.join(popular, ["mid", "media_id"], "full")
-    order = [F.desc_nulls_last("score"), F.asc_nulls_last("place"), F.asc("media_id")]
-    return top_k_per_group(found, ["mid"], order, k).select("mid", "media_id")
+    return best_by_neighbours(own, item_rating_neighbors(ratings, neighbours), popular, k)
 
 
 def recommend_by_factors(own: DataFrame, ratings: DataFrame, k: int = TOP_ITEMS) -> DataFrame:
-    """(mid, media_id): the ``k`` unrated items with the best predicted score.
-
-    The model ranks rated items too, so a user of m items needs k + m of its
-    best. Users of like m are asked for together, which keeps the lists in
-    proportion to the history.
-    """
+    """(mid, media_id): the ``k`` unrated items with the best predicted score."""
     indexed = indexed_ratings(ratings)
     model = fit_als(indexed)
-    users = materialize(own.groupBy("mid").agg(F.count("*").alias("m"))
-                        .join(indexed.select("mid", "u").distinct(), "mid"))
-    longest, lists, low, high = users.agg(F.max("m")).first()[0] or 0, [], 0, 4 * GROUP_GROWTH
-    while low < longest or not lists:
-        group = users.where((F.col("m") > low) & (F.col("m") <= high)).select("u")
-        lists.append(model.recommendForUserSubset(group, k + min(high, longest)))
-        low, high = high, high * GROUP_GROWTH
-    found = reduce(DataFrame.unionByName, lists).select("u", F.inline("recommendations")) \
-        .join(users.select("mid", "u"), "u").join(indexed.select("i", "media_id").distinct(), "i") \
-        .join(own, ["mid", "media_id"], "left_anti")
-    return top_k_per_group(found, ["mid"], [F.desc("rating"), F.asc("media_id")], k).select("mid", "media_id")
+    users = own.groupBy("mid").agg(F.collect_list("media_id").alias("own")) \
+        .join(indexed.select("mid", F.col("u").alias("id")).distinct(), "mid").join(model.userFactors, "id")
+    items = model.itemFactors.join(indexed.select("media_id", F.col("i").alias("id")).distinct(), "id")
+    return best_by_factors(materialize(users.select("mid", "features", "own")), items, k).select("mid", "media_id")
 
 
 def recommendation_backtest(scores: DataFrame, since: int, k: int = TOP_ITEMS) -> DataFrame:
