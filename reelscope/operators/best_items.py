@@ -68,7 +68,7 @@ class UserBlock:
             self._merge(users, rows, scores[rows, columns], items[columns])
 
     def _merge(self, users: np.ndarray, rows: np.ndarray, scores: np.ndarray, items: np.ndarray) -> None:
-        better = np.unique(rows)
+        better = np.flatnonzero(np.bincount(rows, minlength=1))
         rows = np.concatenate((rows, np.repeat(better, self.k)))
         scores = np.concatenate((scores, self.scores[users[better]].ravel()))
         items = np.concatenate((items, self.items[users[better]].ravel()))
